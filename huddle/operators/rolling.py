@@ -81,10 +81,8 @@ def ema(
     w = _spec(partition, order)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     s = F.col(metric).cast("double")
-    idx = F.row_number().over(w)
-    base = df.withColumn("_idx", idx)
-    last_obs = F.max(F.when(s.isNotNull(), F.col("_idx"))).over(prior)
-    base = base.withColumn("_last", last_obs)
+    base = df.select("*", F.row_number().over(w).alias("_idx"))
+    base = base.select("*", F.max(F.when(s.isNotNull(), F.col("_idx"))).over(prior).alias("_last"))
     if alpha >= 1.0:
         a = F.when(s.isNotNull(), F.lit(0.0)).otherwise(F.lit(1.0))
         b = F.when(s.isNotNull(), s).otherwise(F.lit(0.0))
@@ -101,26 +99,24 @@ def ema(
             .when(F.col("_last").isNull(), s)
             .otherwise(F.lit(alpha) * s / (d + F.lit(alpha)))
         )
-    cur = base.withColumn("_a", a).withColumn("_b", b)
+    cols = [*df.columns, "_idx", "_last"]
+    cur = base.select(*cols, a.alias("_a"), b.alias("_b"))
     for k in range(_steps(max_rows)):
         shift = 1 << k
         pa, pb = F.lag("_a", shift).over(w), F.lag("_b", shift).over(w)
-        cur = cur.withColumn("_pa", pa).withColumn("_pb", pb)
         cur = cur.select(
-            *[c for c in cur.columns if c not in ("_a", "_b", "_pa", "_pb")],
-            F.when(F.col("_pa").isNull(), F.col("_a")).otherwise(F.col("_a") * F.col("_pa")).alias("_a"),
-            F.when(F.col("_pb").isNull(), F.col("_b"))
-            .otherwise(F.col("_a") * F.col("_pb") + F.col("_b"))
-            .alias("_b"),
+            *cols,
+            F.when(pa.isNull(), F.col("_a")).otherwise(F.col("_a") * pa).alias("_a"),
+            F.when(pb.isNull(), F.col("_b")).otherwise(F.col("_a") * pb + F.col("_b")).alias("_b"),
         )
     seen = F.col("_last").isNotNull() | s.isNotNull()
     too_long = F.raise_error(F.lit(f"more than {max_rows} rows for one entity")).cast("double")
     inclusive = F.when(F.col("_idx") > F.lit(max_rows), too_long).when(seen, F.col("_b"))
     if lagged:
-        cur = cur.withColumn("_incl", inclusive).withColumn(out, F.lag("_incl", 1).over(w))
+        value = F.lag(inclusive, 1).over(w)
     else:
-        cur = cur.withColumn(out, inclusive)
-    return cur.drop("_idx", "_last", "_a", "_b", "_incl")
+        value = inclusive
+    return cur.select(*df.columns, value.alias(out))
 
 
 def momentum(
@@ -142,16 +138,16 @@ def momentum(
     partition, order = list(partition), list(order)
     x = lagged_mean(df, metric, "_mean", partition, order)
     x = ema(x, metric, "_ema", span, partition, order)
-    x = x.withColumn("_delta", F.col("_ema") - F.col("_mean"))
+    x = x.select(*df.columns, (F.col("_ema") - F.col("_mean")).alias("_delta"))
     prior = _before(partition, order)
-    m = F.avg("_delta").over(prior)
-    sd = F.stddev_samp("_delta").over(prior)
-    n = F.count("_delta").over(prior)
-    x = x.withColumn("_m", m).withColumn("_sd", sd).withColumn("_n", n)
-    z = F.when((F.col("_n") >= 2) & (F.col("_sd") >= F.lit(sd_floor)), (F.col("_delta") - F.col("_m")) / F.col("_sd"))
-    return x.withColumn(out, F.coalesce(F.bround(z, digits), F.lit(0.0))).drop(
-        "_mean", "_ema", "_delta", "_m", "_sd", "_n"
+    x = x.select(
+        "*",
+        F.avg("_delta").over(prior).alias("_m"),
+        F.stddev_samp("_delta").over(prior).alias("_sd"),
+        F.count("_delta").over(prior).alias("_n"),
     )
+    z = F.when((F.col("_n") >= 2) & (F.col("_sd") >= F.lit(sd_floor)), (F.col("_delta") - F.col("_m")) / F.col("_sd"))
+    return x.select(*df.columns, F.coalesce(F.bround(z, digits), F.lit(0.0)).alias(out))
 
 
 def season_reset_partition() -> tuple[list[str], list[str]]:

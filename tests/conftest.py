@@ -32,3 +32,16 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return sf_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sf_dir("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = sf_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
