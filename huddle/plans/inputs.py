@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from huddle.operators.assemble import join_allowed, labelled_team_games
 from huddle.operators.current import current_plays, current_schedule
@@ -30,15 +31,26 @@ class TeamGameInputs:
     labelled: DataFrame
 
 
-def team_game_inputs(spark: SparkSession, base_dir: str, schedule: DataFrame | None = None) -> TeamGameInputs:
-    """Build the lazy plans from the plays and games tables in ``base_dir``."""
+def team_game_inputs(
+    spark: SparkSession, base_dir: str, schedule: DataFrame | None = None, seasons: list[int] | None = None
+) -> TeamGameInputs:
+    """Build the lazy plans from the plays and games tables in ``base_dir``.
+
+    ``seasons`` restricts both tables at the scan (a season is an attribute of
+    the game, shared by all its plays and versions).
+    """
     plays = read_plays(spark, base_dir)
+    if seasons is not None:
+        plays = plays.where(F.col("season").isin(list(seasons)))
     present = [c for c in PLAY_INPUT_COLUMNS if c in plays.columns]
     current = current_plays(plays.select(*present))
     prepared = prepare_plays(current)
     offence, defence = rollups(prepared)
     if schedule is None:
-        schedule = current_schedule(read_games(spark, base_dir), SCHEDULE_COLUMNS)
+        games = read_games(spark, base_dir)
+        if seasons is not None:
+            games = games.where(F.col("season").isin(list(seasons)))
+        schedule = current_schedule(games, SCHEDULE_COLUMNS)
     sched = schedule
     labelled = labelled_team_games(offence, sched)
     return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled)

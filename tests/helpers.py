@@ -39,6 +39,8 @@ def _norm(v):
         return [_norm(x) for x in v]
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert(None) if v.tzinfo is not None else v
     return v
 
 
