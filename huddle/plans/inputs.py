@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.operators.assemble import join_allowed, labelled_team_games
 from huddle.operators.current import current_plays, current_schedule
 from huddle.operators.prepare import PLAY_INPUT_COLUMNS, prepare_plays
-from huddle.operators.rollup import rollups
+from huddle.operators.rollup import offence_rollup, defence_rollup, play_pairs
 from huddle.sources.tables import read_games, read_plays
 
 
@@ -45,14 +46,19 @@ def team_game_inputs(
     present = [c for c in PLAY_INPUT_COLUMNS if c in plays.columns]
     current = current_plays(plays.select(*present))
     prepared = prepare_plays(current)
-    offence, defence = rollups(prepared)
+    # The per-game pre-aggregate and the labelled rows feed several branches
+    # (both rollups; joins, standings and windows), so each is kept after its
+    # first use instead of being recomputed from the shuffled plays. Both are
+    # small next to the plays (about one row per team and game).
+    pairs = play_pairs(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    offence, defence = offence_rollup(prepared, pairs), defence_rollup(prepared, pairs)
     if schedule is None:
         games = read_games(spark, base_dir)
         if seasons is not None:
             games = games.where(F.col("season").isin(list(seasons)))
         schedule = current_schedule(games, SCHEDULE_COLUMNS)
     sched = schedule
-    labelled = labelled_team_games(offence, sched)
+    labelled = labelled_team_games(offence, sched).persist(StorageLevel.MEMORY_AND_DISK)
     return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled)
 
 
