@@ -31,6 +31,14 @@ def model_table(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     return build_team_game_dataset(spark, base_dir, **options).checkpoint()
 
 
+def run_parallel(tasks, parallelism: int = 4) -> list:
+    """Run independent fitting tasks on a thread pool; Spark schedules their jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def _models_dir(spark: SparkSession) -> str:
     return work_dir(spark, "models")
 
@@ -267,7 +275,9 @@ def pca_components(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame
 
 
 @split_job("k int, explained_variance double, validation_auc double, best boolean")
-def pca_component_sweep(spark: SparkSession, base_dir: str, ks=(5, 7, 9, 11, 13, 15, 17, 19)) -> DataFrame:
+def pca_component_sweep(
+    spark: SparkSession, base_dir: str, ks=(5, 7, 9, 11, 13, 15, 17, 19), parallelism: int = 4
+) -> DataFrame:
     """Validation ROC-AUC and explained variance of the boosted model for each component count."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorSlicer
@@ -282,13 +292,16 @@ def pca_component_sweep(spark: SparkSession, base_dir: str, ks=(5, 7, 9, 11, 13,
     ratios = M.pca_model(prep).explainedVariance.toArray()
     tr = prep.transform(train).select("win", "components").checkpoint()
     va = prep.transform(val).select("win", "components").checkpoint()
-    out = []
-    for k in ks:
-        sl = VectorSlicer(inputCol="components", outputCol="first_k", indices=list(range(k)))
-        gbt = M.learner("gbt", "win", "first_k")
-        m = Pipeline(stages=[sl, gbt]).fit(tr)
-        pv = M.win_probability(m.transform(va))
-        out.append((int(k), float(ratios[:k].sum()), exact_auc(pv, "win_probability", "win")))
+    def one(k: int):
+        def task():
+            sl = VectorSlicer(inputCol="components", outputCol="first_k", indices=list(range(k)))
+            m = Pipeline(stages=[sl, M.learner("gbt", "win", "first_k")]).fit(tr)
+            pv = M.win_probability(m.transform(va))
+            return (int(k), float(ratios[:k].sum()), exact_auc(pv, "win_probability", "win"))
+
+        return task
+
+    out = run_parallel([one(k) for k in ks], parallelism)
     best = max(out, key=lambda r: (r[2], -r[0]))[0]
     return spark.createDataFrame([(k, ev, auc, k == best) for k, ev, auc in out], "k int, explained_variance double, validation_auc double, best boolean")
 
@@ -301,21 +314,27 @@ MOMENTUM_SETTINGS = [
 
 
 @split_job("metric string, span int, validation_accuracy double, validation_auc double, chosen boolean")
-def momentum_sweep(spark: SparkSession, base_dir: str, settings=tuple(MOMENTUM_SETTINGS)) -> DataFrame:
+def momentum_sweep(
+    spark: SparkSession, base_dir: str, settings=tuple(MOMENTUM_SETTINGS), parallelism: int = 4
+) -> DataFrame:
     """Validation accuracy and ROC-AUC of the classifier for each momentum setting; choose on validation.
 
     Test seasons are never scored.
     """
     from huddle.ml.metrics import exact_auc
 
-    out = []
-    for metric, span in settings:
-        table = model_table(spark, base_dir, momentum_metric=metric, span=span)
-        s = splits_for(table)
-        fitted = M.build_pipeline(FEATURE_COLUMNS, "gbt", "win", 15).fit(s.rows(table, "train"))
-        val = M.score(fitted, s.rows(table, "validation")).select("win", "predicted_win", "win_probability")
-        acc = val.agg(F.avg((F.col("predicted_win") == F.col("win")).cast("double"))).first()[0]
-        out.append((metric, int(span), float(acc), exact_auc(val, "win_probability", "win")))
+    def one(metric: str, span: int):
+        def task():
+            table = model_table(spark, base_dir, momentum_metric=metric, span=span)
+            s = splits_for(table)
+            fitted = M.build_pipeline(FEATURE_COLUMNS, "gbt", "win", 15).fit(s.rows(table, "train"))
+            val = M.score(fitted, s.rows(table, "validation")).select("win", "predicted_win", "win_probability")
+            acc = val.agg(F.avg((F.col("predicted_win") == F.col("win")).cast("double"))).first()[0]
+            return (metric, int(span), float(acc), exact_auc(val, "win_probability", "win"))
+
+        return task
+
+    out = run_parallel([one(m, sp) for m, sp in settings], parallelism)
     best = max(range(len(out)), key=lambda i: (out[i][3], -i))
     rows = [(m, sp, a, u, i == best) for i, (m, sp, a, u) in enumerate(out)]
     return spark.createDataFrame(rows, "metric string, span int, validation_accuracy double, validation_auc double, chosen boolean")
@@ -371,26 +390,31 @@ def expanding_season_folds(spark: SparkSession, base_dir: str, n_folds: int = 3)
     return spark.createDataFrame(rows, "fold int, season int, role string")
 
 
+# Search spaces of the random search, one grid per model family.
+SEARCH_SPACES = {
+    "forest": {"numTrees": [100, 200, 300], "maxDepth": [5, 10, 15], "minInstancesPerNode": [1, 2, 5]},
+    "gbt": {"maxIter": [25, 50, 100], "maxDepth": [2, 3, 4, 5], "stepSize": [0.03, 0.05, 0.1, 0.2],
+            "subsamplingRate": [0.6, 0.8, 1.0]},
+    "mlp": {"layers_hidden": [(50,), (100,), (100, 50), (200, 100)], "maxIter": [100, 200],
+            "stepSize": [0.01, 0.03, 0.1]},
+}
+
+
 def _candidates(kind: str, n: int, seed: int = 42) -> list[dict]:
+    """``n`` distinct settings drawn from the family's grid (all of it when smaller)."""
+    import itertools
     import random
 
-    rnd = random.Random(f"{kind}-{seed}")
-    out = []
-    for _ in range(n):
-        if kind == "gbt":
-            out.append({"maxIter": rnd.choice([50, 100, 200]), "maxDepth": rnd.choice([2, 3, 4, 5]),
-                        "stepSize": rnd.choice([0.03, 0.05, 0.1, 0.2]), "subsamplingRate": rnd.choice([0.6, 0.8, 1.0])})
-        elif kind == "forest":
-            out.append({"numTrees": rnd.choice([100, 200, 300]), "maxDepth": rnd.choice([5, 10, 15]),
-                        "minInstancesPerNode": rnd.choice([1, 2, 5])})
-        else:
-            out.append({"layers_hidden": rnd.choice([(50,), (100,), (100, 50), (200, 100)]),
-                        "maxIter": rnd.choice([100, 200]), "stepSize": rnd.choice([0.01, 0.03, 0.1])})
-    return out
+    space = SEARCH_SPACES[kind]
+    grid = [dict(zip(space, values)) for values in itertools.product(*space.values())]
+    random.Random(f"{kind}-{seed}").shuffle(grid)
+    return grid[:n]
 
 
 @split_job("family string, candidate int, params string, mean_auc double, fold_aucs array<double>, best boolean")
-def random_search_cv(spark: SparkSession, base_dir: str, n_candidates: int = 20, n_folds: int = 3) -> DataFrame:
+def random_search_cv(
+    spark: SparkSession, base_dir: str, n_candidates: int = 20, n_folds: int = 3, parallelism: int = 8
+) -> DataFrame:
     """Random search over forest, boosted-tree and network settings on expanding season folds.
 
     Each candidate is scored by the mean validation ROC-AUC over the folds; the
@@ -409,9 +433,8 @@ def random_search_cv(spark: SparkSession, base_dir: str, n_candidates: int = 20,
         tr_df = prep.transform(table.where(F.col("season").isin(tr))).select("win", "components").checkpoint()
         va_df = prep.transform(table.where(F.col("season").isin(va))).select("win", "components").checkpoint()
         prepared.append((tr_df, va_df))
-    rows = []
-    for family in ("forest", "gbt", "mlp"):
-        for i, cand in enumerate(_candidates(family, n_candidates)):
+    def one(family: str, i: int, cand: dict):
+        def task():
             params = dict(cand)
             if family == "mlp":
                 params["layers"] = [15, *params.pop("layers_hidden"), 2]
@@ -419,7 +442,12 @@ def random_search_cv(spark: SparkSession, base_dir: str, n_candidates: int = 20,
             for tr_df, va_df in prepared:
                 m = M.learner(family, "win", "components", **params).fit(tr_df)
                 aucs.append(exact_auc(M.win_probability(m.transform(va_df)), "win_probability", "win"))
-            rows.append([family, i, json.dumps(cand), float(sum(aucs) / len(aucs)), aucs])
+            return [family, i, json.dumps(cand), float(sum(aucs) / len(aucs)), aucs]
+
+        return task
+
+    tasks = [one(f, i, c) for f in ("forest", "gbt", "mlp") for i, c in enumerate(_candidates(f, n_candidates))]
+    rows = run_parallel(tasks, parallelism)
     for family in ("forest", "gbt", "mlp"):
         fam = [r for r in rows if r[0] == family]
         top = max(fam, key=lambda r: r[3])
