@@ -72,10 +72,31 @@ def snapshot(team_games: DataFrame, recent: int = 4) -> DataFrame:
     )
 
 
-def rank_teams(snap: DataFrame) -> DataFrame:
-    """Rank 1..n per (season, week) by epa_avg descending, nulls last, ties by team."""
-    w = Window.partitionBy("season", "week").orderBy(F.col("epa_avg").desc_nulls_last(), F.col("team"))
-    return snap.withColumn("rank", F.row_number().over(w))
+def rank_teams(snap: DataFrame, buckets: int = 16) -> DataFrame:
+    """Rank 1..n per (season, week) by epa_avg descending, nulls last, ties by team.
+
+    A week's ranking is split into value ranges so that no single task has to
+    sort every team of the week: approximate quantiles of epa_avg cut each
+    week into ``buckets`` ranges (equal values always share a range), teams
+    are numbered within their range, and each range is offset by the number
+    of teams in the better ranges. The result is the exact global ranking.
+    The cut table holds ``buckets`` values per week, a size set by the
+    calendar, so it is broadcast.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = snap.groupBy("season", "week").agg(F.percentile_approx("epa_avg", probs, 1000).alias("_cuts"))
+    x = snap.join(F.broadcast(cuts), ["season", "week"], "left")
+    above = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c > F.col("epa_avg")))
+    x = x.withColumn("_b", F.when(F.col("epa_avg").isNull(), F.lit(buckets)).otherwise(above)).drop("_cuts")
+    sizes = x.groupBy("season", "week", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offset = F.coalesce(
+        F.sum("_n").over(Window.partitionBy("season", "week").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    offsets = sizes.select("season", "week", "_b", offset.alias("_off"))
+    within = Window.partitionBy("season", "week", "_b").orderBy(F.col("epa_avg").desc_nulls_last(), F.col("team"))
+    ranked = x.withColumn("_r", F.row_number().over(within)).join(offsets, ["season", "week", "_b"], "left")
+    return ranked.select(*snap.columns, (F.col("_off") + F.col("_r")).cast("int").alias("rank"))
 
 
 def standings(team_games: DataFrame) -> DataFrame:

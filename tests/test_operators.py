@@ -156,3 +156,23 @@ def test_opponent_strength_defaults_and_byes(spark):
             first["opp_strength_ranking"]) == (0.0, 0.0, 0.5, 16.5)
     assert out.loc[("g2", "A"), "opp_win_pct_to_date"] == 0.5
     assert out.loc[("g3", "B"), "opp_season_epa_avg"] == pytest.approx(0.3)
+
+
+def test_bucketed_rank_equals_plain_sort_with_ties_and_nulls(spark):
+    from huddle.operators.strength import rank_teams
+
+    rnd = random.Random(11)
+    rows = []
+    for week in range(2, 6):
+        for t in range(300):
+            v = None if rnd.random() < 0.05 else rnd.choice([0.1, 0.2, 0.25]) if rnd.random() < 0.3 else rnd.gauss(0, 1)
+            rows.append((2020, week, f"T{t:03d}", v))
+    snap = spark.createDataFrame(rows, "season int, week int, team string, epa_avg double")
+    got = rank_teams(snap, buckets=7).toPandas()
+    df = pd.DataFrame(rows, columns=["season", "week", "team", "epa_avg"])
+    df["_key"] = df["epa_avg"].fillna(-float("inf"))
+    df = df.sort_values(["season", "week", "_key", "team"], ascending=[True, True, False, True])
+    df["want"] = df.groupby(["season", "week"]).cumcount() + 1
+    merged = got.merge(df, on=["season", "week", "team"])
+    assert len(merged) == len(rows)
+    assert (merged["rank"] == merged["want"]).all()
