@@ -15,6 +15,7 @@ times seasons), not by the data volume, so it is broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,8 +101,13 @@ def rank_teams(snap: DataFrame, buckets: int = 16) -> DataFrame:
 
 
 def standings(team_games: DataFrame) -> DataFrame:
-    """Snapshot with rank: the per-week standing of every team with history."""
-    return rank_teams(snapshot(team_games))
+    """Snapshot with rank: the per-week standing of every team with history.
+
+    The snapshot (one row per team and later week of its season) feeds the
+    rank's cut points, range sizes and numbering, so it is kept after its
+    first use.
+    """
+    return rank_teams(snapshot(team_games).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def add_opponent_strength(team_games: DataFrame, table: DataFrame | None = None) -> DataFrame:

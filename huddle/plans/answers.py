@@ -9,6 +9,7 @@ from huddle.operators import answers
 from huddle.operators.rolling import momentum
 from huddle.operators.rollup import KEYS
 from huddle.plans.inputs import team_game_inputs
+from huddle.sources.store import table_dir
 from huddle.sources.tables import read_requests, read_teams
 
 
@@ -18,13 +19,20 @@ def team_display_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_matchup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every request with mapped team codes and a status ('ok' or 'missing_side')."""
-    return answers.validate_requests(read_requests(spark, base_dir), read_teams(spark, base_dir))
+    """Every request with mapped team codes and a status ('ok' or 'missing_side').
+
+    Rejected requests are also written, with their reason, to the
+    ``rejected_requests`` table of this input folder.
+    """
+    checked = answers.validate_requests(read_requests(spark, base_dir), read_teams(spark, base_dir))
+    rejected = checked.where(F.col("status") != "ok").select("request_id", F.col("status").alias("reason"))
+    rejected.write.mode("overwrite").parquet(table_dir(spark, base_dir, "rejected_requests"))
+    return checked
 
 
 def rejected_matchup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests set aside, with the reason."""
-    return validate_matchup_requests(spark, base_dir).where(F.col("status") != "ok")
+    """Requests set aside by the last validation run, with the reason."""
+    return spark.read.parquet(table_dir(spark, base_dir, "rejected_requests"))
 
 
 def _summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +47,8 @@ def recent_entity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matchup_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each valid request, differences between the two teams' recent summaries."""
-    return answers.matchup_comparison(validate_matchup_requests(spark, base_dir), _summary(spark, base_dir))
+    checked = answers.validate_requests(read_requests(spark, base_dir), read_teams(spark, base_dir))
+    return answers.matchup_comparison(checked, _summary(spark, base_dir))
 
 
 def confidence_formatting(spark: SparkSession, base_dir: str) -> DataFrame:
