@@ -9,15 +9,20 @@ the parity meaning as default and offer the useful one:
   takes what the team's own defence allowed.
 * ``reset_by_season``: momentum history restarts each season instead of
   running across seasons.
+* ``feature_timing``: ``"same_match"`` keeps the measures of the game itself
+  (they describe the game being labelled); ``"pre_match"`` replaces each of
+  the 46 offence and allowed measures by its mean over the team's earlier
+  games, so every feature exists before kickoff.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huddle.operators.assemble import LABEL_COLUMNS, join_allowed
-from huddle.operators.rolling import ORDER, momentum, season_reset_partition
+from huddle.operators.rolling import ORDER, lagged_means, momentum, season_reset_partition
 from huddle.operators.rollup import DEFENCE_COLUMNS, KEYS, OFFENCE_COLUMNS
 from huddle.operators.strength import OPP_COLUMNS, add_opponent_strength, standings
 
@@ -36,9 +41,18 @@ def team_game_dataset(
     momentum_metric: str = "explosive_rate",
     span: float = 5,
     reset_by_season: bool = False,
+    feature_timing: str = "same_match",
 ) -> DataFrame:
     """Assemble the model table from labelled offence rows and the defence rollup."""
     rows = join_allowed(labelled, defence, defence_side)
+    if feature_timing == "pre_match":
+        measures = [*OFFENCE_COLUMNS, *DEFENCE_COLUMNS]
+        lagged = lagged_means(rows, measures, "_pre_")
+        rows = lagged.select(
+            *[F.col("_pre_" + c).alias(c) if c in measures else F.col(c) for c in rows.columns]
+        )
+    elif feature_timing != "same_match":
+        raise ValueError(f"unknown feature timing {feature_timing}")
     rows = add_opponent_strength(rows, standings(labelled))
     if reset_by_season:
         part, order = season_reset_partition()

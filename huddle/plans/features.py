@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.operators.dataset import team_game_dataset
-from huddle.operators.rolling import ORDER, ema, lagged_mean, lagged_means, momentum, season_reset_partition
+from huddle.operators.rolling import ema, lagged_mean, lagged_means, momentum, season_reset_partition
 from huddle.operators.rollup import KEYS, OFFENCE_RATES
 from huddle.operators.strength import OPP_COLUMNS, add_opponent_strength, rank_teams, snapshot, standings
 from huddle.plans.inputs import team_game_inputs
@@ -73,14 +73,13 @@ def opponent_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     return add_opponent_strength(lab, standings(lab)).select(*KEYS, *OPP_COLUMNS)
 
 
-def build_team_game_dataset(spark: SparkSession, base_dir: str, **options) -> DataFrame:
-    """The labelled model table: measures, allowed measures, labels, strength, momentum."""
-    inputs = team_game_inputs(spark, base_dir)
-    return team_game_dataset(inputs.labelled, inputs.defence, **options)
+def build_team_game_dataset(spark: SparkSession, base_dir: str, normalise_codes: bool = False, **options) -> DataFrame:
+    """The labelled model table: measures, allowed measures, labels, strength, momentum.
 
+    Options: ``normalise_codes`` (legacy schedule codes through the alias
+    table), and those of ``team_game_dataset`` (``defence_side``,
+    ``momentum_metric``, ``span``, ``reset_by_season``, ``feature_timing``).
+    """
+    inputs = team_game_inputs(spark, base_dir, normalise_codes=normalise_codes)
+    return team_game_dataset(inputs.labelled, inputs.defence, **options)
 
-__all__ = [
-    "ORDER", "lagged_expanding_mean", "lagged_ema", "momentum_score", "momentum_season_reset",
-    "pre_match_rates", "season_to_date_snapshot", "recent_form_last4", "strength_ranking",
-    "opponent_strength", "build_team_game_dataset",
-]

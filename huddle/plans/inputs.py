@@ -12,7 +12,8 @@ from huddle.operators.assemble import join_allowed, labelled_team_games
 from huddle.operators.current import current_plays, current_schedule
 from huddle.operators.prepare import PLAY_INPUT_COLUMNS, prepare_plays
 from huddle.operators.rollup import offence_rollup, defence_rollup, play_pairs
-from huddle.sources.tables import read_games, read_plays
+from huddle.operators.codes import normalise_schedule
+from huddle.sources.tables import read_aliases, read_games, read_plays, read_teams
 
 
 # Schedule columns the team-game build needs.
@@ -33,12 +34,19 @@ class TeamGameInputs:
 
 
 def team_game_inputs(
-    spark: SparkSession, base_dir: str, schedule: DataFrame | None = None, seasons: list[int] | None = None
+    spark: SparkSession,
+    base_dir: str,
+    schedule: DataFrame | None = None,
+    seasons: list[int] | None = None,
+    normalise_codes: bool = False,
 ) -> TeamGameInputs:
     """Build the lazy plans from the plays and games tables in ``base_dir``.
 
     ``seasons`` restricts both tables at the scan (a season is an attribute of
-    the game, shared by all its plays and versions).
+    the game, shared by all its plays and versions). ``normalise_codes``
+    rewrites legacy schedule codes to current team codes through the alias
+    table before opponents and labels are attached; by default codes compare
+    exactly as stored.
     """
     plays = read_plays(spark, base_dir)
     if seasons is not None:
@@ -57,6 +65,8 @@ def team_game_inputs(
         if seasons is not None:
             games = games.where(F.col("season").isin(list(seasons)))
         schedule = current_schedule(games, SCHEDULE_COLUMNS)
+    if normalise_codes:
+        schedule = normalise_schedule(schedule, read_aliases(spark, base_dir), read_teams(spark, base_dir))
     sched = schedule
     labelled = labelled_team_games(offence, sched).persist(StorageLevel.MEMORY_AND_DISK)
     return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled)

@@ -159,6 +159,21 @@ def train_evaluate_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, M.CLASSIFIER_METRICS)
 
 
+@split_job(M.CLASSIFIER_METRICS)
+def pre_match_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The win classifier as a forecast: accuracy and ROC-AUC per split when every feature predates kickoff.
+
+    The table uses pre-match measures (means over each team's earlier games),
+    the team's own defence for the allowed measures, and schedule codes
+    normalised through the alias table; model settings are those of the
+    default classifier.
+    """
+    table = model_table(spark, base_dir, feature_timing="pre_match", defence_side="own", normalise_codes=True)
+    s = splits_for(table)
+    _, _, rows = M.fit_classifier(table, FEATURE_COLUMNS, s, "gbt", 15)
+    return spark.createDataFrame(rows, M.CLASSIFIER_METRICS)
+
+
 @split_job(M.REGRESSOR_METRICS)
 def train_evaluate_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the point-difference regressor on season splits; MAE per split."""

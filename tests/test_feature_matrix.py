@@ -60,3 +60,22 @@ def test_components_match_numpy_eigenvectors(spark, table, wide):
         got = load[load.component == j + 1].set_index("feature").loc[FEATURE_COLUMNS]
         assert np.allclose(got["loading"].to_numpy(), v, atol=1e-6)
         assert got["variance_ratio"].iloc[0] == pytest.approx(ratios[j], abs=1e-9)
+
+
+def test_pre_match_table_uses_earlier_games_only(spark, mid_dir):
+    pre = build_team_game_dataset(spark, mid_dir, feature_timing="pre_match").toPandas()
+    same = build_team_game_dataset(spark, mid_dir).toPandas()
+    same = same.sort_values(KEYS).reset_index(drop=True)
+    pre = pre.sort_values(KEYS).reset_index(drop=True)
+    for team, g in same.sort_values(["team", "season", "week", "game_id"]).groupby("team"):
+        want = g["epa_per_play"].expanding().mean().shift(1).to_numpy()
+        got = pre.set_index(KEYS).loc[[tuple(r) for r in g[KEYS].to_numpy()], "epa_per_play"].to_numpy()
+        assert np.allclose(np.nan_to_num(got, nan=-9), np.nan_to_num(want, nan=-9))
+
+
+def test_normalised_codes_keep_every_row_with_its_opponent(spark, large_dir):
+    plain = build_team_game_dataset(spark, large_dir)
+    fixed = build_team_game_dataset(spark, large_dir, normalise_codes=True)
+    assert fixed.count() >= plain.count()
+    own = fixed.where("opponent = team").count()
+    assert own == 0
