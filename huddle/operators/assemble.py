@@ -42,7 +42,7 @@ def attach_schedule(team_games: DataFrame, schedule: DataFrame) -> DataFrame:
     opp_score = F.when(home == 1, F.col("_as")).otherwise(F.col("_hs"))
     point_diff = team_score - opp_score
     out = joined.select(
-        *team_games.columns,
+        "*",
         F.when(is_home, F.col("_away")).otherwise(F.col("_home")).alias("opponent"),
         home.alias("team_is_home"),
         team_score.cast("int").alias("team_score"),
@@ -50,7 +50,7 @@ def attach_schedule(team_games: DataFrame, schedule: DataFrame) -> DataFrame:
         point_diff.cast("int").alias("point_diff"),
         flag(point_diff > 0).alias("win"),
     )
-    return out
+    return out.drop("_home", "_away", "_hs", "_as")
 
 
 def keep_one_per_opponent(rows: DataFrame) -> DataFrame:
@@ -77,11 +77,16 @@ def join_allowed(rows: DataFrame, defence: DataFrame, side: str = "opponent") ->
     offence where the join matches. ``side="own"`` takes the team's own defence
     row, what its defence allowed in that game.
     """
-    d = defence.select(*GAME_KEYS, F.col("team").alias("_dteam"), *DEFENCE_COLUMNS)
+    d = defence.select(
+        F.col("season").alias("_ds"), F.col("week").alias("_dw"), F.col("game_id").alias("_dg"),
+        F.col("team").alias("_dteam"), *DEFENCE_COLUMNS,
+    )
     key = "opponent" if side == "opponent" else "team"
-    cond = [rows[k] == d[k] for k in GAME_KEYS] + [rows[key] == d["_dteam"]]
-    joined = rows.join(d, cond, "left")
-    return joined.select(*[rows[c] for c in rows.columns], *[d[c] for c in DEFENCE_COLUMNS])
+    cond = (
+        (F.col("season") == F.col("_ds")) & (F.col("week") == F.col("_dw")) & (F.col("game_id") == F.col("_dg"))
+        & (F.col(key) == F.col("_dteam"))
+    )
+    return rows.join(d, cond, "left").drop("_ds", "_dw", "_dg", "_dteam")
 
 
 def team_game_keys() -> list[str]:

@@ -99,24 +99,21 @@ def ema(
             .when(F.col("_last").isNull(), s)
             .otherwise(F.lit(alpha) * s / (d + F.lit(alpha)))
         )
-    cols = [*df.columns, "_idx", "_last"]
-    cur = base.select(*cols, a.alias("_a"), b.alias("_b"))
+    cur = base.withColumns({"_a": a, "_b": b})
     for k in range(_steps(max_rows)):
         shift = 1 << k
         pa, pb = F.lag("_a", shift).over(w), F.lag("_b", shift).over(w)
-        cur = cur.select(
-            *cols,
-            F.when(pa.isNull(), F.col("_a")).otherwise(F.col("_a") * pa).alias("_a"),
-            F.when(pb.isNull(), F.col("_b")).otherwise(F.col("_a") * pb + F.col("_b")).alias("_b"),
+        cur = cur.withColumns(
+            {
+                "_a": F.when(pa.isNull(), F.col("_a")).otherwise(F.col("_a") * pa),
+                "_b": F.when(pb.isNull(), F.col("_b")).otherwise(F.col("_a") * pb + F.col("_b")),
+            }
         )
     seen = F.col("_last").isNotNull() | s.isNotNull()
     too_long = F.raise_error(F.lit(f"more than {max_rows} rows for one entity")).cast("double")
     inclusive = F.when(F.col("_idx") > F.lit(max_rows), too_long).when(seen, F.col("_b"))
-    if lagged:
-        value = F.lag(inclusive, 1).over(w)
-    else:
-        value = inclusive
-    return cur.select(*df.columns, value.alias(out))
+    value = F.lag(inclusive, 1).over(w) if lagged else inclusive
+    return cur.withColumn(out, value).drop("_idx", "_last", "_a", "_b")
 
 
 def momentum(
@@ -138,16 +135,18 @@ def momentum(
     partition, order = list(partition), list(order)
     x = lagged_mean(df, metric, "_mean", partition, order)
     x = ema(x, metric, "_ema", span, partition, order)
-    x = x.select(*df.columns, (F.col("_ema") - F.col("_mean")).alias("_delta"))
+    x = x.withColumn("_delta", F.col("_ema") - F.col("_mean"))
     prior = _before(partition, order)
-    x = x.select(
-        "*",
-        F.avg("_delta").over(prior).alias("_m"),
-        F.stddev_samp("_delta").over(prior).alias("_sd"),
-        F.count("_delta").over(prior).alias("_n"),
+    x = x.withColumns(
+        {
+            "_m": F.avg("_delta").over(prior),
+            "_sd": F.stddev_samp("_delta").over(prior),
+            "_n": F.count("_delta").over(prior),
+        }
     )
     z = F.when((F.col("_n") >= 2) & (F.col("_sd") >= F.lit(sd_floor)), (F.col("_delta") - F.col("_m")) / F.col("_sd"))
-    return x.select(*df.columns, F.coalesce(F.bround(z, digits), F.lit(0.0)).alias(out))
+    out_col = F.coalesce(F.bround(z, digits), F.lit(0.0))
+    return x.withColumn(out, out_col).drop("_mean", "_ema", "_delta", "_m", "_sd", "_n")
 
 
 def season_reset_partition() -> tuple[list[str], list[str]]:

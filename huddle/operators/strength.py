@@ -122,19 +122,19 @@ def add_opponent_strength(team_games: DataFrame, table: DataFrame | None = None)
         F.col("epa_avg").alias("_epa"), F.col("recent_form_epa").alias("_form"),
         F.col("win_pct").alias("_wp"), F.col("rank").cast("double").alias("_rank"),
     )
-    cond = (
-        (team_games["season"] == opp["_s"]) & (team_games["week"] == opp["_w"]) & (team_games["opponent"] == opp["_o"])
-    )
+    cond = (F.col("season") == F.col("_s")) & (F.col("week") == F.col("_w")) & (F.col("opponent") == F.col("_o"))
     j = team_games.join(opp, cond, "left")
     epa = F.coalesce(F.col("_epa"), F.lit(DEFAULTS["epa"]))
     form = F.coalesce(F.col("_form"), F.lit(DEFAULTS["form"]))
     wp = F.coalesce(F.col("_wp"), F.lit(DEFAULTS["win_pct"]))
     rank = F.coalesce(F.col("_rank"), F.lit(DEFAULTS["rank"]))
-    return j.select(
-        *[team_games[c] for c in team_games.columns],
-        epa.alias("opp_season_epa_avg"),
-        form.alias("opp_recent_form_epa"),
-        wp.alias("opp_win_pct_to_date"),
-        rank.alias("opp_strength_ranking"),
-        composite_strength(epa, form, wp, rank).alias("opp_composite_strength"),
+    out = j.withColumns(
+        {
+            "opp_season_epa_avg": epa,
+            "opp_recent_form_epa": form,
+            "opp_win_pct_to_date": wp,
+            "opp_strength_ranking": rank,
+            "opp_composite_strength": composite_strength(epa, form, wp, rank),
+        }
     )
+    return out.drop("_s", "_w", "_o", "_epa", "_form", "_wp", "_rank")
