@@ -31,6 +31,13 @@ class TeamGameInputs:
     defence: DataFrame
     schedule: DataFrame
     labelled: DataFrame
+    pairs: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached pre-aggregate and labelled rows once the caller is done."""
+        for df in (self.pairs, self.labelled):
+            if df is not None:
+                df.unpersist()
 
 
 def team_game_inputs(
@@ -69,7 +76,7 @@ def team_game_inputs(
         schedule = normalise_schedule(schedule, read_aliases(spark, base_dir), read_teams(spark, base_dir))
     sched = schedule
     labelled = labelled_team_games(offence, sched).persist(StorageLevel.MEMORY_AND_DISK)
-    return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled)
+    return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled, pairs)
 
 
 def labelled_with_allowed(inputs: TeamGameInputs, side: str = "opponent") -> DataFrame:

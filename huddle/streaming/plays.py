@@ -61,6 +61,17 @@ def read_clean_plays(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(stored.select(*PLAY_COLUMNS), ["game_id", "play_id"], "received_at")
 
 
+def compact_clean_plays(spark: SparkSession, table_dir: str, out_path: str) -> None:
+    """Write the clean play table as one season-partitioned snapshot.
+
+    Readers of the snapshot scan one row per play instead of every batch
+    folder; only the seasons present are replaced, so the job can be rerun.
+    """
+    from huddle.sources.store import write_seasons
+
+    write_seasons(read_clean_plays(spark, table_dir).checkpoint(), out_path)
+
+
 class PlayTableSink:
     """``foreachBatch`` sink that upserts micro-batches into the clean play table."""
 
