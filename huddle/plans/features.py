@@ -73,13 +73,16 @@ def opponent_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     return add_opponent_strength(lab, standings(lab)).select(*KEYS, *OPP_COLUMNS)
 
 
-def build_team_game_dataset(spark: SparkSession, base_dir: str, normalise_codes: bool = False, **options) -> DataFrame:
+def build_team_game_dataset(
+    spark: SparkSession, base_dir: str, normalise_codes: bool = False, clean_plays: str | None = None, **options
+) -> DataFrame:
     """The labelled model table: measures, allowed measures, labels, strength, momentum.
 
     Options: ``normalise_codes`` (legacy schedule codes through the alias
-    table), and those of ``team_game_dataset`` (``defence_side``,
+    table), ``clean_plays`` (read a stored clean play table instead of the raw
+    messages), and those of ``team_game_dataset`` (``defence_side``,
     ``momentum_metric``, ``span``, ``reset_by_season``, ``feature_timing``).
     """
-    inputs = team_game_inputs(spark, base_dir, normalise_codes=normalise_codes)
+    inputs = team_game_inputs(spark, base_dir, normalise_codes=normalise_codes, clean_plays=clean_plays)
     return team_game_dataset(inputs.labelled, inputs.defence, **options)
 

@@ -13,7 +13,7 @@ from huddle.operators.current import current_plays, current_schedule
 from huddle.operators.prepare import PLAY_INPUT_COLUMNS, prepare_plays
 from huddle.operators.rollup import offence_rollup, defence_rollup, play_pairs
 from huddle.operators.codes import normalise_schedule
-from huddle.sources.tables import read_aliases, read_games, read_plays, read_teams
+from huddle.sources.tables import PLAYS, read_aliases, read_games, read_plays, read_teams
 
 
 # Schedule columns the team-game build needs.
@@ -46,6 +46,7 @@ def team_game_inputs(
     schedule: DataFrame | None = None,
     seasons: list[int] | None = None,
     normalise_codes: bool = False,
+    clean_plays: str | None = None,
 ) -> TeamGameInputs:
     """Build the lazy plans from the plays and games tables in ``base_dir``.
 
@@ -54,12 +55,23 @@ def team_game_inputs(
     rewrites legacy schedule codes to current team codes through the alias
     table before opponents and labels are attached; by default codes compare
     exactly as stored.
+
+    ``clean_plays`` names a stored clean play table (written by the play
+    ingestion, one current row per play): the build then reads it instead of
+    the raw messages and skips the deduplication shuffle, which is the
+    largest cost of the build on a big feed.
     """
-    plays = read_plays(spark, base_dir)
+    if clean_plays is not None:
+        plays = spark.read.schema(PLAYS).parquet(clean_plays)
+    else:
+        plays = read_plays(spark, base_dir)
     if seasons is not None:
         plays = plays.where(F.col("season").isin(list(seasons)))
     present = [c for c in PLAY_INPUT_COLUMNS if c in plays.columns]
-    current = current_plays(plays.select(*present))
+    if clean_plays is not None:
+        current = plays.select(*present)
+    else:
+        current = current_plays(plays.select(*present))
     prepared = prepare_plays(current)
     # The per-game pre-aggregate and the labelled rows feed several branches
     # (both rollups; joins, standings and windows), so each is kept after its

@@ -79,3 +79,17 @@ def test_normalised_codes_keep_every_row_with_its_opponent(spark, large_dir):
     assert fixed.count() >= plain.count()
     own = fixed.where("opponent = team").count()
     assert own == 0
+
+
+def test_build_from_stored_clean_plays_equals_build_from_raw(spark, mid_dir, tmp_path):
+    from huddle.operators.current import current_plays
+    from huddle.sources.store import write_seasons
+    from huddle.sources.tables import read_plays
+
+    path = str(tmp_path / "clean_plays")
+    write_seasons(current_plays(read_plays(spark, mid_dir)), path)
+    raw = build_team_game_dataset(spark, mid_dir).toPandas().sort_values(KEYS).reset_index(drop=True)
+    clean = build_team_game_dataset(spark, mid_dir, clean_plays=path).toPandas().sort_values(KEYS).reset_index(drop=True)
+    assert raw.shape == clean.shape
+    num = [c for c in raw.columns if c not in KEYS and raw[c].dtype.kind in "fi"]
+    assert np.allclose(raw[num].to_numpy(dtype=float), clean[num].to_numpy(dtype=float), equal_nan=True)
