@@ -3,12 +3,18 @@
 import pytest
 
 from helpers import assert_frames_match, duck
-from huddle.plans import answers, answers_sql, checks, checks_sql, features, features_sql, team_games, team_games_sql
+from huddle.plans import (
+    answers, answers_sql, checks, checks_sql, features, features_sql, ingest, ingest_sql, team_games, team_games_sql,
+)
 
 K = ["season", "week", "game_id", "team"]
 W = ["season", "week", "team"]
 
 CASES = [
+    ("ingest_plays", ingest.ingest_plays, ingest_sql.INGEST_PLAYS_SQL, ["game_id", "play_id"]),
+    ("ingest_schedule", ingest.ingest_schedule, ingest_sql.INGEST_SCHEDULE_SQL, ["game_id"]),
+    ("merge_score_updates", ingest.merge_score_updates, ingest_sql.MERGE_SCORE_UPDATES_SQL, ["game_id"]),
+    ("weekly_refresh", ingest.weekly_refresh, ingest_sql.WEEKLY_REFRESH_SQL, K),
     ("prepared_plays", team_games.prepared_plays, team_games_sql.PREPARED_PLAYS_SQL, ["game_id", "play_id"]),
     ("offence_rollup", team_games.offence_rollup, team_games_sql.OFFENCE_ROLLUP_SQL, K),
     ("defence_rollup", team_games.defence_rollup, team_games_sql.DEFENCE_ROLLUP_SQL, K),
@@ -55,8 +61,8 @@ def test_matches_reference_sql_mid(spark, mid_dir, name, job, sql, keys):
 
 
 ODD_CASES = [c for c in CASES if c[0] in {
-    "prepared_plays", "offence_rollup", "labelled_team_games", "offence_defence_join", "momentum_score",
-    "opponent_strength", "play_duplicates_report", "team_code_normalisation", "validate_matchup_requests",
+    "ingest_plays", "merge_score_updates", "prepared_plays", "offence_rollup", "labelled_team_games",
+    "offence_defence_join", "momentum_score", "opponent_strength", "play_duplicates_report", "team_code_normalisation", "validate_matchup_requests",
     "recent_entity_summary", "stage_row_counts",
 }]
 
@@ -76,3 +82,11 @@ def test_split_jobs_on_thirteen_seasons(spark, large_dir):
         got = job(spark, large_dir).toPandas()
         assert len(got) > 0
         assert_frames_match(got, duck(sql, large_dir), keys, tol=1e-9)
+
+
+def test_reruns_leave_stored_tables_unchanged(spark, mid_dir):
+    first = ingest.ingest_plays(spark, mid_dir).toPandas()
+    again = ingest.ingest_plays(spark, mid_dir).toPandas()
+    assert_frames_match(again, first, ["game_id", "play_id"], tol=0.0)
+    merged_twice = ingest.merge_score_updates(spark, mid_dir).toPandas()
+    assert_frames_match(merged_twice, duck(ingest_sql.MERGE_SCORE_UPDATES_SQL, mid_dir), ["game_id"])
