@@ -161,3 +161,30 @@ def generalisation_gap(spark: SparkSession, base_dir: str) -> DataFrame:
         metrics.accuracy_by_split(rows, s, "prediction"), metrics.auc_by_split(spark, rows, s, "score")
     )
 
+
+
+def league_strength_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per league and season: teams, games, mean EPA per play and the spread of team win shares.
+
+    The weekly strength ranking puts every league in one list; leagues whose
+    mean EPA differs much, or whose win shares spread unevenly, make that list
+    unfair, and this table shows by how much. The league of a team-game row is
+    the league of its current schedule row; rows without one are left out.
+    """
+    inputs = team_game_inputs(spark, base_dir)
+    leagues = current_schedule(read_games(spark, base_dir), ["game_id", "league", "updated_at"]).select(
+        "game_id", "league"
+    )
+    rows = inputs.labelled.join(leagues, "game_id").where(F.col("league").isNotNull())
+    per_team = rows.groupBy("league", "season", "team").agg(
+        F.count(F.lit(1)).alias("_games"), F.avg(F.col("win").cast("double")).alias("_win_share")
+    )
+    teams = per_team.groupBy("league", "season").agg(
+        F.count(F.lit(1)).alias("n_teams"), F.stddev_pop("_win_share").alias("win_share_sd")
+    )
+    games = rows.groupBy("league", "season").agg(
+        F.countDistinct("game_id").alias("n_games"), F.avg("epa_per_play").alias("mean_epa_per_play")
+    )
+    return games.join(teams, ["league", "season"]).select(
+        "league", "season", "n_teams", "n_games", "mean_epa_per_play", "win_share_sd"
+    )

@@ -150,3 +150,14 @@ SELECT
   (SELECT roc_auc FROM auc WHERE split = 'validation') - (SELECT roc_auc FROM auc WHERE split = 'test')
     AS val_test_gap_auc
 WHERE EXISTS (SELECT 1 FROM sp)"""
+
+LEAGUE_STRENGTH_BY_SEASON_SQL = f"""WITH {LABELLED_OFFENCE_CTE},
+lg AS (
+  SELECT lo.*, s.league FROM lo JOIN sched s ON s.game_id = lo.game_id WHERE s.league IS NOT NULL
+),
+pt AS (SELECT league, season, team, avg(win) AS ws FROM lg GROUP BY league, season, team)
+SELECT g.league, g.season, t.n_teams, g.n_games, g.mean_epa_per_play, t.win_share_sd
+FROM (SELECT league, season, count(DISTINCT game_id) AS n_games, avg(epa_per_play) AS mean_epa_per_play
+      FROM lg GROUP BY league, season) g
+JOIN (SELECT league, season, count(*) AS n_teams, stddev_pop(ws) AS win_share_sd FROM pt GROUP BY league, season) t
+  ON g.league = t.league AND g.season = t.season"""

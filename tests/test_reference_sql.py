@@ -41,6 +41,8 @@ CASES = [
     ("play_duplicates_report", checks.play_duplicates_report, checks_sql.PLAY_DUPLICATES_REPORT_SQL, ["game_id"]),
     ("epa_quantiles_by_team_season", checks.epa_quantiles_by_team_season,
      checks_sql.EPA_QUANTILES_BY_TEAM_SEASON_SQL, ["season", "team"]),
+    ("league_strength_by_season", checks.league_strength_by_season,
+     checks_sql.LEAGUE_STRENGTH_BY_SEASON_SQL, ["league", "season"]),
     ("season_splits", checks.season_splits, checks_sql.SEASON_SPLITS_SQL, ["season"]),
     ("split_profile", checks.split_profile, checks_sql.SPLIT_PROFILE_SQL, ["split"]),
     ("accuracy_by_split", checks.accuracy_by_split, checks_sql.ACCURACY_BY_SPLIT_SQL, ["split"]),
