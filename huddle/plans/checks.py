@@ -13,6 +13,7 @@ from huddle.operators.current import current_schedule
 from huddle.operators.rollup import KEYS, play_pairs
 from huddle.plans.inputs import team_game_inputs
 from huddle.sources.tables import read_aliases, read_games, read_plays, read_teams
+from huddle.session import checkpointed
 
 SCHEDULE_OUT = ["game_id", "season", "week", "home_team", "away_team", "home_score", "away_score"]
 
@@ -134,7 +135,7 @@ def _scored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 @split_job("split string, n_pos bigint, n_neg bigint, roc_auc double")
 def auc_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC-AUC of EPA per play against the win label per split."""
-    rows = _scored_rows(spark, base_dir).checkpoint()
+    rows = checkpointed(_scored_rows(spark, base_dir))
     return metrics.auc_by_split(spark, rows, splits_for(rows), "score")
 
 
@@ -155,7 +156,7 @@ def mae_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
 @split_job("train_val_gap_acc double, val_test_gap_acc double, train_val_gap_auc double, val_test_gap_auc double")
 def generalisation_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaps between splits for accuracy and ROC-AUC of the stand-in scores."""
-    rows = _scored_rows(spark, base_dir).checkpoint()
+    rows = checkpointed(_scored_rows(spark, base_dir))
     s = splits_for(rows)
     return metrics.generalisation_gap(
         metrics.accuracy_by_split(rows, s, "prediction"), metrics.auc_by_split(spark, rows, s, "score")

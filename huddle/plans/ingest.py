@@ -16,6 +16,7 @@ from huddle.operators.rollup import KEYS
 from huddle.plans.inputs import team_game_inputs
 from huddle.sources import store
 from huddle.sources.tables import GAMES, PLAYS, read_games, read_plays
+from huddle.session import checkpointed
 
 PLAY_COLUMNS = [f.name for f in PLAYS.fields]
 GAME_COLUMNS = [f.name for f in GAMES.fields]
@@ -28,7 +29,7 @@ def ingest_play_table(spark: SparkSession, plays: DataFrame, table: str, rejecte
     NaN epa as null; its seasons are replaced, others kept. Returns the counts
     of rows read, exact repeats, superseded versions, set aside and written.
     """
-    clean = current_plays(plays).checkpoint()
+    clean = checkpointed(current_plays(plays))
     store.write_seasons(clean, table)
     plays_without_keys(plays).write.mode("overwrite").parquet(rejected)
     keyed = plays.where(F.col("game_id").isNotNull() & F.col("play_id").isNotNull())
@@ -59,7 +60,7 @@ def ingest_plays(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current schedule table: one row per game, the latest version."""
     table = store.table_dir(spark, base_dir, "schedule")
-    current = current_schedule(read_games(spark, base_dir)).checkpoint()
+    current = checkpointed(current_schedule(read_games(spark, base_dir)))
     store.write_seasons(current, table)
     return store.read_stored(spark, table, GAMES, GAME_COLUMNS)
 
@@ -79,7 +80,7 @@ def merge_score_updates(spark: SparkSession, base_dir: str, cutoff=None) -> Data
     games = read_games(spark, base_dir).where(F.col("game_id").isNotNull())
     t = cutoff if cutoff is not None else median_update_time(games)
     table = store.table_dir(spark, base_dir, "schedule_merged")
-    before = current_schedule(games.where(F.col("updated_at") < F.lit(t))).checkpoint()
+    before = checkpointed(current_schedule(games.where(F.col("updated_at") < F.lit(t))))
     store.write_seasons(before, table)
     batch = games.where(F.col("updated_at") >= F.lit(t))
     store.merge_latest(spark, table, batch, ["game_id"], "updated_at", GAMES)
@@ -102,7 +103,7 @@ def weekly_refresh(spark: SparkSession, base_dir: str, season: int | None = None
     inputs = team_game_inputs(spark, base_dir, seasons=[season])
     rows = inputs.labelled.where(F.col("season") == F.lit(season)).select(*REFRESH_COLUMNS)
     table = store.table_dir(spark, base_dir, "labelled_team_games")
-    store.write_seasons(rows.checkpoint(), table)
+    store.write_seasons(checkpointed(rows), table)
     stored = spark.read.parquet(table).where(F.col("season") == F.lit(season))
     return stored.select(*REFRESH_COLUMNS)
 

@@ -20,7 +20,7 @@ from huddle.operators.dataset import FEATURE_COLUMNS
 from huddle.operators.rollup import KEYS
 from huddle.plans.checks import split_job
 from huddle.plans.features import build_team_game_dataset
-from huddle.session import work_dir
+from huddle.session import checkpointed, work_dir
 
 CLASSIFIER_TASK = "win_classifier"
 REGRESSOR_TASK = "point_diff_regressor"
@@ -28,7 +28,7 @@ REGRESSOR_TASK = "point_diff_regressor"
 
 def model_table(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """The team-game model table, written to the checkpoint folder once per call."""
-    return build_team_game_dataset(spark, base_dir, **options).checkpoint()
+    return checkpointed(build_team_game_dataset(spark, base_dir, **options))
 
 
 def run_parallel(tasks, parallelism: int = 4) -> list:
@@ -305,8 +305,8 @@ def pca_component_sweep(
     kmax = max(ks)
     prep = Pipeline(stages=M.feature_stages(FEATURE_COLUMNS, kmax)).fit(train)
     ratios = M.pca_model(prep).explainedVariance.toArray()
-    tr = prep.transform(train).select("win", "components").checkpoint()
-    va = prep.transform(val).select("win", "components").checkpoint()
+    tr = checkpointed(prep.transform(train).select("win", "components"))
+    va = checkpointed(prep.transform(val).select("win", "components"))
     def one(k: int):
         def task():
             sl = VectorSlicer(inputCol="components", outputCol="first_k", indices=list(range(k)))
@@ -445,8 +445,8 @@ def random_search_cv(
     prepared = []
     for tr, va in folds:
         prep = Pipeline(stages=M.feature_stages(FEATURE_COLUMNS, 15)).fit(table.where(F.col("season").isin(tr)))
-        tr_df = prep.transform(table.where(F.col("season").isin(tr))).select("win", "components").checkpoint()
-        va_df = prep.transform(table.where(F.col("season").isin(va))).select("win", "components").checkpoint()
+        tr_df = checkpointed(prep.transform(table.where(F.col("season").isin(tr))).select("win", "components"))
+        va_df = checkpointed(prep.transform(table.where(F.col("season").isin(va))).select("win", "components"))
         prepared.append((tr_df, va_df))
     def one(family: str, i: int, cand: dict):
         def task():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huddle.operators.current import latest_per_key
-from huddle.session import work_dir
+from huddle.session import checkpointed, work_dir
 
 
 def source_tag(base_dir: str) -> str:
@@ -82,6 +82,6 @@ def merge_latest(
         combined = existing.unionByName(batch)
     else:
         combined = batch
-    merged = latest_per_key(combined, keys, version).checkpoint()
+    merged = checkpointed(latest_per_key(combined, keys, version))
     write_seasons(merged, path, partition)
     return seasons

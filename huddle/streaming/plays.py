@@ -28,6 +28,7 @@ from huddle.operators.current import current_plays, latest_per_key
 from huddle.operators.prepare import prepare_plays
 from huddle.operators.rollup import KEYS, OFFENCE_COLUMNS, offence_rollup
 from huddle.sources.tables import PLAYS
+from huddle.session import checkpointed
 
 PLAY_COLUMNS = [f.name for f in PLAYS.fields]
 STORED_PLAYS = T.StructType([*PLAYS.fields, T.StructField("batch_id", T.LongType())])
@@ -69,7 +70,7 @@ def compact_clean_plays(spark: SparkSession, table_dir: str, out_path: str) -> N
     """
     from huddle.sources.store import write_seasons
 
-    write_seasons(read_clean_plays(spark, table_dir).checkpoint(), out_path)
+    write_seasons(checkpointed(read_clean_plays(spark, table_dir)), out_path)
 
 
 class PlayTableSink:
@@ -105,7 +106,7 @@ class RollupSink(PlayTableSink):
         newest = write_play_batch(batch, batch_id, self.table_dir, self.rejected_dir)
         spark = batch.sparkSession
         touched = newest.select("game_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        touched = touched.checkpoint()
+        touched = checkpointed(touched)
         current = read_clean_plays(spark, self.table_dir).join(touched.select("game_id"), "game_id", "left_semi")
         rows = offence_rollup(prepare_plays(current))
         rows.write.mode("overwrite").parquet(_batch_path(f"{self.rollup_dir}/rows", batch_id))
