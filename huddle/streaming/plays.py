@@ -48,17 +48,22 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def write_play_batch(batch: DataFrame, batch_id: int, table_dir: str, rejected_dir: str) -> DataFrame:
-    """Store one micro-batch: its newest version per play, and its keyless rows set aside."""
+    """Store one micro-batch: its newest version per play (by season), and its keyless rows set aside."""
     newest = current_plays(batch.select(*PLAY_COLUMNS))
-    newest.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+    newest.write.mode("overwrite").partitionBy("season").parquet(_batch_path(table_dir, batch_id))
     keyless = batch.where(F.col("game_id").isNull() | F.col("play_id").isNull())
     keyless.write.mode("overwrite").parquet(_batch_path(rejected_dir, batch_id))
     return newest
 
 
-def read_clean_plays(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean play table: newest version of every play over all stored batches."""
+def read_clean_plays(spark: SparkSession, table_dir: str, seasons: list[int] | None = None) -> DataFrame:
+    """The clean play table: newest version of every play over all stored batches.
+
+    ``seasons`` limits the read to those season folders of every batch.
+    """
     stored = spark.read.schema(STORED_PLAYS).parquet(table_dir)
+    if seasons is not None:
+        stored = stored.where(F.col("season").isin(list(seasons)))
     return latest_per_key(stored.select(*PLAY_COLUMNS), ["game_id", "play_id"], "received_at")
 
 
@@ -105,12 +110,17 @@ class RollupSink(PlayTableSink):
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         newest = write_play_batch(batch, batch_id, self.table_dir, self.rejected_dir)
         spark = batch.sparkSession
-        touched = newest.select("game_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        touched = newest.select("game_id", "season").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         touched = checkpointed(touched)
-        current = read_clean_plays(spark, self.table_dir).join(touched.select("game_id"), "game_id", "left_semi")
+        seasons = sorted(r[0] for r in touched.select("season").distinct().collect() if r[0] is not None)
+        current = read_clean_plays(spark, self.table_dir, seasons).join(
+            touched.select("game_id"), "game_id", "left_semi"
+        )
         rows = offence_rollup(prepare_plays(current))
         rows.write.mode("overwrite").parquet(_batch_path(f"{self.rollup_dir}/rows", batch_id))
-        touched.write.mode("overwrite").parquet(_batch_path(f"{self.rollup_dir}/touched", batch_id))
+        touched.select("game_id", "batch_id").write.mode("overwrite").parquet(
+            _batch_path(f"{self.rollup_dir}/touched", batch_id)
+        )
 
 
 def read_rollup(spark: SparkSession, rollup_dir: str) -> DataFrame:
