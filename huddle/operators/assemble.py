@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import flag
-from huddle.operators.rollup import DEFENCE_COLUMNS, GAME_KEYS, KEYS
+from huddle.operators.rollup import DEFENCE_COLUMNS, GAME_KEYS
 
 LABEL_COLUMNS = ["team_is_home", "team_score", "opp_score", "point_diff", "win"]
 
@@ -87,7 +87,3 @@ def join_allowed(rows: DataFrame, defence: DataFrame, side: str = "opponent") ->
         & (F.col(key) == F.col("_dteam"))
     )
     return rows.join(d, cond, "left").drop("_ds", "_dw", "_dg", "_dteam")
-
-
-def team_game_keys() -> list[str]:
-    return list(KEYS)
