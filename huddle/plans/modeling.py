@@ -27,7 +27,17 @@ REGRESSOR_TASK = "point_diff_regressor"
 
 
 def model_table(spark: SparkSession, base_dir: str, **options) -> DataFrame:
-    """The team-game model table, written to the checkpoint folder once per call."""
+    """The team-game model table, written to the checkpoint folder once per call.
+
+    Every caller splits the table by season, so the default splits are
+    checked first on the seasons of the plays (a season holds team-game rows
+    only when it has run or pass plays), and an impossible split fails before
+    the table is built.
+    """
+    from huddle.sources.tables import read_plays
+
+    plays = read_plays(spark, base_dir).where(F.col("play_type").isin("run", "pass"))
+    splits_for(plays.select("season"))
     return checkpointed(build_team_game_dataset(spark, base_dir, **options))
 
 
