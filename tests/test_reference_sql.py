@@ -92,3 +92,14 @@ def test_reruns_leave_stored_tables_unchanged(spark, mid_dir):
     assert_frames_match(again, first, ["game_id", "play_id"], tol=0.0)
     merged_twice = ingest.merge_score_updates(spark, mid_dir).toPandas()
     assert_frames_match(merged_twice, duck(ingest_sql.MERGE_SCORE_UPDATES_SQL, mid_dir), ["game_id"])
+
+
+def test_weekly_refresh_replaces_only_its_season(spark, mid_dir):
+    from huddle.sources.store import table_dir
+
+    older = ingest.weekly_refresh(spark, mid_dir, 2023).toPandas()
+    latest = ingest.weekly_refresh(spark, mid_dir).toPandas()
+    stored = spark.read.parquet(table_dir(spark, mid_dir, "labelled_team_games")).toPandas()
+    kept = stored[stored.season == 2023][older.columns]
+    assert_frames_match(kept, older, K, tol=0.0)
+    assert set(stored.season) >= {2023, int(latest.season.iloc[0])}
