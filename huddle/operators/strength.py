@@ -15,11 +15,11 @@ times seasons), not by the data volume, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import composite_strength
+from huddle.session import keep
 
 DEFAULTS = {"epa": 0.0, "form": 0.0, "win_pct": 0.5, "rank": 16.5}
 OPP_COLUMNS = [
@@ -107,7 +107,7 @@ def standings(team_games: DataFrame) -> DataFrame:
     rank's cut points, range sizes and numbering, so it is kept after its
     first use.
     """
-    return rank_teams(snapshot(team_games).persist(StorageLevel.MEMORY_AND_DISK))
+    return rank_teams(keep(snapshot(team_games)))
 
 
 def add_opponent_strength(team_games: DataFrame, table: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from huddle.operators.current import current_plays, current_schedule
 from huddle.operators.prepare import PLAY_INPUT_COLUMNS, prepare_plays
 from huddle.operators.rollup import offence_rollup, defence_rollup, play_pairs
 from huddle.operators.codes import normalise_schedule
+from huddle.session import keep
 from huddle.sources.tables import PLAYS, read_aliases, read_games, read_plays, read_teams
 
 
@@ -77,7 +77,7 @@ def team_game_inputs(
     # (both rollups; joins, standings and windows), so each is kept after its
     # first use instead of being recomputed from the shuffled plays. Both are
     # small next to the plays (about one row per team and game).
-    pairs = play_pairs(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = keep(play_pairs(prepared))
     offence, defence = offence_rollup(prepared, pairs), defence_rollup(prepared, pairs)
     if schedule is None:
         games = read_games(spark, base_dir)
@@ -87,7 +87,7 @@ def team_game_inputs(
     if normalise_codes:
         schedule = normalise_schedule(schedule, read_aliases(spark, base_dir), read_teams(spark, base_dir))
     sched = schedule
-    labelled = labelled_team_games(offence, sched).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = keep(labelled_team_games(offence, sched))
     return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled, pairs)
 
 

@@ -407,8 +407,9 @@ def logistic_classifier(spark: SparkSession, base_dir: str, c: float = 1.0) -> D
 @split_job("fold int, season int, role string")
 def expanding_season_folds(spark: SparkSession, base_dir: str, n_folds: int = 3) -> DataFrame:
     """Expanding-window folds over the training seasons: train on earlier, validate on the next."""
-    table = build_team_game_dataset(spark, base_dir)
-    s = splits_for(table)
+    from huddle.plans.inputs import team_game_inputs
+
+    s = splits_for(team_game_inputs(spark, base_dir).labelled)
     rows = []
     for i, (tr, va) in enumerate(expanding_folds(s.train, n_folds), start=1):
         rows += [(i, x, "train") for x in tr] + [(i, x, "validation") for x in va]
