@@ -176,3 +176,19 @@ def test_bucketed_rank_equals_plain_sort_with_ties_and_nulls(spark):
     merged = got.merge(df, on=["season", "week", "team"])
     assert len(merged) == len(rows)
     assert (merged["rank"] == merged["want"]).all()
+
+
+def test_duplicates_report_counts_versions_and_latest_missing_epa(spark):
+    from huddle.operators.checks import play_duplicates_report
+
+    early = dt.datetime(1965, 1, 1, 0, 0, 0)
+    rows = [
+        _play("G1", 1, T0, epa=0.5),
+        _play("G1", 1, T0, epa=0.5),
+        _play("G1", 1, T0 + dt.timedelta(minutes=5), epa=float("nan")),
+        _play("G1", 2, early, epa=None),
+        _play("G1", 2, early + dt.timedelta(seconds=1), epa=0.3),
+        _play("G1", None, T0, epa=0.1),
+    ]
+    out = play_duplicates_report(spark.createDataFrame(rows, PLAYS)).collect()[0]
+    assert (out.n_messages, out.n_plays, out.n_exact_repeats, out.n_superseded, out.n_null_epa) == (6, 2, 1, 3, 1)
