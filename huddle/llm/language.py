@@ -103,6 +103,10 @@ class LanguageModel:
     pieces: dict[str, int]
     probabilities: np.ndarray
 
+    def __post_init__(self):
+        #: Rows of known words in a table of scores; row 0 is for what holds no evidence. Workers keep it from task to task.
+        self.known: tuple[dict[str, int], np.ndarray] = {}, np.zeros((1, len(self.languages)))
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         scores = np.empty((len(words), len(self.languages)))
@@ -173,9 +177,8 @@ def identify(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     def best(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        known: dict[str, int] = {}
-        table = np.zeros((1, len(model.languages)))
         for batch in texts:
+            known, table = model.known
             if len(known) > KEPT_WORDS:
                 known, table = {}, table[:1]
             lang, score = [], []
@@ -200,6 +203,7 @@ def identify(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
                     total = table[at].sum(axis=0)
                     lang.append(int(total.argmax()))
                     score.append(float(1 / np.exp(total - total.max()).sum()))
+            model.known = known, table
             yield pa.StructArray.from_arrays([pa.array(names[lang], pa.string()), pa.array(score, pa.float64())], names=["lang", "score"])
 
     return best(text)

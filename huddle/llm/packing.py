@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.common import read_documents, stored, tokenizer_file
-from huddle.llm.tokenizing import TOGETHER, word_tokenizer
+from huddle.llm.tokenizing import word_tokenizer
 
 #: Second lengths tried with each first one when patterns are enumerated.
 SECONDS = 24
@@ -39,15 +39,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, id: str =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, closing = word_tokenizer(tokenizer), end.to_bytes(4, "little")
         for batch in batches:
-            for low in range(0, len(batch), TOGETHER):
-                part, rows = batch.slice(low, TOGETHER), []
-                for own, ids in zip(part["id"].to_pylist(), encode([t or "" for t in part["text"].to_pylist()])):
-                    ids += closing
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        cut = ids[at : at + 4 * capacity]
-                        rows.append((own, piece, at // 4, len(cut) // 4, zlib.crc32(cut), cut if keep_ids else None))
-                types = (part["id"].type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], fields)
+            rows = []
+            for own, text in zip(batch["id"].to_pylist(), batch["text"]):
+                ids = encode(text.as_py() or "") + closing
+                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    cut = ids[at : at + 4 * capacity]
+                    rows.append((own, piece, at // 4, len(cut) // 4, zlib.crc32(cut), cut if keep_ids else None))
+            types = (batch["id"].type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, types)], fields)
 
     source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     pieces = source.mapInArrow(cut, f"id {source.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, ids binary")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.common import new_path, read_documents, tokenizer_file
-from huddle.llm.tokenizing import TOGETHER, token_counter
+from huddle.llm.tokenizing import token_counter
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 
@@ -35,7 +35,7 @@ def text_tokens(text: Column, tokenizer: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counted = token_counter(tokenizer)
         for batch in batches:
-            yield pa.array([n for low in range(0, len(batch), TOGETHER) for n in counted(batch[low : low + TOGETHER].to_pylist())], pa.int64())
+            yield pa.array([counted(t.as_py()) for t in batch], pa.int64())
 
     return count(text)
 

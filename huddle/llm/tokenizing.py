@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable
+from functools import cache
 
 #: Distinct stretches whose tokens a worker keeps at a time.
 KEPT = 400_000
-#: Texts whose new stretches are encoded together.
-TOGETHER = 500
 #: A blank before further white space belongs to that white space, not to a word.
 JOINED_BLANK = re.compile(r" \s")
 
@@ -31,50 +31,52 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-class StretchCache:
-    """Token results of text stretches: ``result`` turns a list of ids into what is kept."""
+class StretchCache(dict):
+    """Token results of text stretches: ``result`` turns ids into what is kept, which must add up."""
 
     def __init__(self, path: str, result: Callable[[list[int]], object]):
-        self.tokenizer, self.result, self.known = load_tokenizer(path), result, {}
+        super().__init__()
+        self.tokenizer, self.result = load_tokenizer(path), result
 
-    def encode(self, texts: list[str]) -> list:
-        return [self.result(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def of(self, texts: list[list[str]]) -> list[list]:
-        """The result of every stretch of every text."""
-        if len(self.known) > KEPT:
-            self.known = {}
-        known = self.known
-        new = [x for x in dict.fromkeys(x for stretches in texts for x in stretches) if x not in known]
-        known.update(zip(new, self.encode(new)))
-        return [list(map(known.__getitem__, stretches)) for stretches in texts]
+    def __missing__(self, stretch: str):
+        if len(self) > KEPT:
+            self.clear()
+        if stretch[-1:] in (".", ",") and stretch[-2:-1].isalpha():
+            # The mark is a token of its own, and the word is most often known already.
+            value = self[stretch[:-1]] + self[stretch[-1]]
+        else:
+            value = self.result(self.tokenizer.encode(stretch, add_special_tokens=False).ids)
+        self[stretch] = value
+        return value
 
 
 def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
     found = array("I", ids)
-    if os.sys.byteorder == "big":
+    if sys.byteorder == "big":
         found.byteswap()
     return found.tobytes()
 
 
-def word_tokenizer(path: str) -> Callable[[list[str]], list[bytes]]:
-    """For tokenizers that drop white space: the ids of each text, as bytes."""
-    cache = StretchCache(path, id_bytes)
-    return lambda texts: [b"".join(x) for x in cache.of([t.replace("\n", " ").split(" ") for t in texts])]
+@cache
+def word_tokenizer(path: str) -> Callable[[str], bytes]:
+    """For tokenizers that drop white space: a function that gives a text's ids as bytes. It is kept from task to task."""
+    known = StretchCache(path, id_bytes)
+    return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def token_counter(path: str) -> Callable[[list[str]], list[int]]:
-    """For byte-level tokenizers that put a single blank before the word it precedes: the number of tokens of each text.
+@cache
+def token_counter(path: str) -> Callable[[str], int]:
+    """For byte-level tokenizers that join a single blank to the word after it: a function that counts a text's tokens.
 
     Texts in which a blank stands before other white space are encoded whole.
     """
-    cache = StretchCache(path, len)
+    known = StretchCache(path, len)
 
-    def stretches(text: str) -> list[str]:
+    def count(text: str) -> int:
         if JOINED_BLANK.search(text):
-            return [text]
+            return len(known.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+        return known[first] + sum(map(known.__getitem__, map(" ".__add__, rest)))
 
-    return lambda texts: [sum(x) for x in cache.of([stretches(t) for t in texts])]
+    return count
