@@ -13,14 +13,13 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.common import read_documents
+from huddle.llm.common import read_documents, stored
 
 #: What announces itself: (kind, pattern, group that holds the value, shortest value). Order breaks ties between spans.
 PATTERNS = [
@@ -167,12 +166,9 @@ def learn_formats(documents: DataFrame, text: str = "text", sampled: int = SAMPL
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string())], ["kind", "value"])
 
     texts = documents.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(max(1, number))) < sampled)
-    found = texts.mapInArrow(values, "kind int, value string").distinct()
-    labelled = defaultdict(list)
-    for kind in range(len(PATTERNS)):
-        for row in found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect():
-            labelled[kind].append(row["value"])
-    return [Automaton(x) for x in labelled.values()]
+    found = stored(texts.mapInArrow(values, "kind int, value string").distinct(), "credentials")
+    labelled = [found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect() for kind in range(len(PATTERNS))]
+    return [Automaton([row["value"] for row in rows]) for rows in labelled if rows]
 
 
 def find_credentials(text: Column, formats: list[Automaton], spark: SparkSession) -> Column:

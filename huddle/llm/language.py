@@ -27,7 +27,7 @@ WORD_START = "▁"
 #: Longer words are read in stretches of this many letters, which keeps their probabilities above zero.
 STRETCH = 32
 #: Pieces longer than this many letters are left out of the vocabulary.
-LONGEST_PIECE = 8
+LONGEST_PIECE = 6
 #: Distinct words whose probabilities a worker keeps at a time.
 KEPT_WORDS = 400_000
 NO_PIECE, UNKNOWN_LETTER = 0, 1
@@ -44,8 +44,14 @@ def read_pieces(path: str) -> dict[str, int]:
 
 
 def words_of(text: str | None) -> list[str]:
-    """The lower-cased runs of letters of a text, each with the mark of a word's start."""
-    return [WORD_START + w for w in WORD.findall(text.lower())] if text else []
+    """The lower-cased runs of letters of a text."""
+    return WORD.findall(text.lower()) if text else []
+
+
+def stretches(word: str) -> list[str]:
+    """A word with the mark of a word's start, in parts if it is long."""
+    word = WORD_START + word
+    return [word[i : i + STRETCH] for i in range(0, len(word), STRETCH)]
 
 
 def lattices(words: list[str], pieces: dict[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,7 +141,7 @@ def train(documents: DataFrame, vocabulary: str, text: str = "text", label: str
         for batch in batches:
             counts: Counter = Counter()
             for words, lang in zip(map(words_of, batch["text"].to_pylist()), batch["lang"].to_pylist()):
-                counts.update((lang, word[i : i + STRETCH]) for word in words for i in range(0, len(word), STRETCH))
+                counts.update((lang, part) for word in words for part in stretches(word))
             rows = [(lang, word, n) for (lang, word), n in counts.items()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
 
@@ -184,16 +190,16 @@ def identify(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
             lang, score = [], []
             for low in range(0, len(batch), 2000):
                 found = [words_of(t) for t in batch[low : low + 2000].to_pylist()]
-                new = [w for w in dict.fromkeys(w for words in found for w in words) if w not in known]
+                new = set().union(*found) - known.keys()
                 # A number that Unicode counts among word characters isn't a letter: row 0 holds no evidence.
                 real = [w for w in new if any(c.isalpha() for c in w)]
-                stretches = [w[i : i + STRETCH] for w in real for i in range(0, len(w), STRETCH)]
                 if real:
-                    starts = np.cumsum([0] + [-(-len(w) // STRETCH) for w in real[:-1]])
-                    rows = np.add.reduceat(model.word_scores(stretches), starts, axis=0)
+                    parts = list(map(stretches, real))
+                    starts = np.cumsum([0, *map(len, parts[:-1])])
+                    rows = np.add.reduceat(model.word_scores([x for p in parts for x in p]), starts, axis=0)
                     known.update(zip(real, range(len(table), len(table) + len(rows))))
                     table = np.concatenate([table, rows])
-                known.update((w, 0) for w in new if w not in known)
+                known.update((w, 0) for w in new.difference(real))
                 for words in found:
                     at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
                     if not at.any() or not model.languages:
