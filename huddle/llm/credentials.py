@@ -47,9 +47,8 @@ class Automaton:
             self._add(example)
         self.bound = math.sqrt(0.5 * math.log(2 / confidence))
         self._merge_states()
-        own = sorted(self.score(x) for x in examples)
-        #: Only tokens that are written as readily as nearly all examples belong to the format.
-        self.threshold = own[len(own) // 20] if own else math.inf
+        #: Tokens belong to the format if it writes them about as readily as the least likely example.
+        self.threshold = min(map(self.score, examples), default=math.inf) - 0.1
         self.lengths = (min(map(len, examples)), max(map(len, examples))) if examples else (0, 0)
 
     def _add(self, example: str) -> None:

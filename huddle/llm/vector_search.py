@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Pivots, and how many of them represent a vector.
-PIVOTS, PLACES = 128, 24
+PIVOTS, PLACES = 128, 64
 #: Share of the vectors that a query is compared with exactly, and the least number in a batch.
-RERANKED, LEAST = 0.04, 100
+RERANKED, LEAST = 0.2, 100
 #: Queries that are broadcast at a time; each block of them is one pass over the vectors.
 BLOCK = 20_000
 
@@ -75,7 +75,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, id: str = "id", vecto
     points = np.unique(np.stack(sample.to_list()), axis=0) if len(sample) else np.zeros((0, 1))
     points = np.random.default_rng(0).permutation(points)[:pivots]
     places = min(places, len(points))
-    blocks = -(-queries.count() // BLOCK)
+    blocks = -(-queries.count() // BLOCK) if len(points) else 0
     found = spark.createDataFrame([], "query_id long, id long, score double")
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).dropDuplicates(["id"]).toPandas()
