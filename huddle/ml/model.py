@@ -30,8 +30,8 @@ from huddle.ml.splits import SPLITS, SeasonSplits
 
 FILLED_PREFIX = "f__"
 
-# Settings of the boosted trees: 100 trees of depth 3, learning rate 0.1, 80 % row sample, seed 42.
-BOOSTED = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": 42}
+# Settings of the boosted trees: 100 trees of depth 3, learning rate 0.1, 80 % row and 90 % column sample, seed 42.
+BOOSTED = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.9", "seed": 42}
 
 
 def fill_step(features: list[str]) -> SQLTransformer:

@@ -44,7 +44,9 @@ def team_game_dataset(
     feature_timing: str = "same_match",
 ) -> DataFrame:
     """Assemble the model table from labelled offence rows and the defence rollup."""
-    rows = join_allowed(labelled, defence, defence_side)
+    part, order = season_reset_partition() if reset_by_season else (["team"], ORDER)
+    # Momentum looks at earlier games only, so it comes from the measures of the games themselves in either table.
+    rows = join_allowed(momentum(labelled, momentum_metric, span, partition=part, order=order), defence, defence_side)
     if feature_timing == "pre_match":
         measures = [*OFFENCE_COLUMNS, *DEFENCE_COLUMNS]
         lagged = lagged_means(rows, measures, "_pre_")
@@ -54,11 +56,6 @@ def team_game_dataset(
     elif feature_timing != "same_match":
         raise ValueError(f"unknown feature timing {feature_timing}")
     rows = add_opponent_strength(rows, standings(labelled))
-    if reset_by_season:
-        part, order = season_reset_partition()
-    else:
-        part, order = ["team"], ORDER
-    rows = momentum(rows, momentum_metric, span, partition=part, order=order)
     return rows.select(*LEAD_COLUMNS, *FEATURE_COLUMNS)
 
 

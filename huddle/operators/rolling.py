@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ["season", "week", "game_id"]
-DEFAULT_MAX_ROWS = 1 << 12
 
 
 def _spec(partition: list[str], order: list[str]) -> Window:
@@ -52,11 +51,10 @@ def lagged_means(df: DataFrame, metrics: list[str], prefix: str, partition=("tea
     return df.select("*", *[F.avg(F.col(m)).over(w).alias(prefix + m) for m in metrics])
 
 
-def _steps(max_rows: int) -> int:
-    n = 0
-    while (1 << n) < max_rows:
-        n += 1
-    return n
+def _steps(df: DataFrame, partition: list[str]) -> int:
+    """Doubling steps that cover the entity with the most rows."""
+    longest = df.groupBy(*partition).count().agg(F.max("count")).first()[0] or 1
+    return (longest - 1).bit_length()
 
 
 def ema(
@@ -67,14 +65,12 @@ def ema(
     partition=("team",),
     order=ORDER,
     lagged: bool = True,
-    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Exponential average of ``metric`` per entity (alpha = 2 / (span + 1)).
 
     With ``lagged`` the value at a row averages the entity's earlier rows only
-    (null until the first earlier non-null value). ``max_rows`` sets how many
-    rows per entity the scan covers; a larger entity stops the job with an
-    error rather than giving a wrong value.
+    (null until the first earlier non-null value). The longest history is
+    counted first, so ``df`` should be cheap to read again.
     """
     partition, order = list(partition), list(order)
     alpha = 2.0 / (float(span) + 1.0)
@@ -100,7 +96,7 @@ def ema(
             .otherwise(F.lit(alpha) * s / (d + F.lit(alpha)))
         )
     cur = base.withColumns({"_a": a, "_b": b})
-    for k in range(_steps(max_rows)):
+    for k in range(_steps(df, partition)):
         shift = 1 << k
         pa, pb = F.lag("_a", shift).over(w), F.lag("_b", shift).over(w)
         cur = cur.withColumns(
@@ -110,8 +106,7 @@ def ema(
             }
         )
     seen = F.col("_last").isNotNull() | s.isNotNull()
-    too_long = F.raise_error(F.lit(f"more than {max_rows} rows for one entity")).cast("double")
-    inclusive = F.when(F.col("_idx") > F.lit(max_rows), too_long).when(seen, F.col("_b"))
+    inclusive = F.when(seen, F.col("_b"))
     value = F.lag(inclusive, 1).over(w) if lagged else inclusive
     return cur.withColumn(out, value).drop("_idx", "_last", "_a", "_b")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import composite_strength
-from huddle.session import keep
+from huddle.session import checkpointed
 
 DEFAULTS = {"epa": 0.0, "form": 0.0, "win_pct": 0.5, "rank": 16.5}
 OPP_COLUMNS = [
@@ -104,10 +104,9 @@ def standings(team_games: DataFrame) -> DataFrame:
     """Snapshot with rank: the per-week standing of every team with history.
 
     The snapshot (one row per team and later week of its season) feeds the
-    rank's cut points, range sizes and numbering, so it is kept after its
-    first use.
+    rank's cut points, range sizes and numbering, so it is checkpointed.
     """
-    return rank_teams(keep(snapshot(team_games)))
+    return rank_teams(checkpointed(snapshot(team_games)))
 
 
 def add_opponent_strength(team_games: DataFrame, table: DataFrame | None = None) -> DataFrame:

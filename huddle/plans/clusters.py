@@ -12,7 +12,6 @@ from huddle.ml import model as M
 from huddle.ml.splits import splits_for
 from huddle.operators import answers
 from huddle.operators.rollup import DEFENCE_COLUMNS, KEYS, OFFENCE_COLUMNS
-from huddle.plans.checks import split_job
 from huddle.plans.modeling import classifier_for, model_table
 from huddle.sources.tables import read_requests, read_teams
 
@@ -34,7 +33,6 @@ def kmeans_clusters(rows: DataFrame, features: list[str], k: int, seed: int = 42
     return fitted, fitted.transform(filled)
 
 
-@split_job("team string, cluster int")
 def team_style_clusters(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
     """Six playing-style clusters of teams from their mean offence and allowed measures over training seasons."""
     table = model_table(spark, base_dir)
@@ -45,7 +43,6 @@ def team_style_clusters(spark: SparkSession, base_dir: str, k: int = 6) -> DataF
     return out.select("team", F.col("cluster").cast("int").alias("cluster"))
 
 
-@split_job("season int, week int, game_id string, team string, cluster int")
 def game_context_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Four game-context clusters (venue, calendar, opponent strength, momentum), fitted on training seasons."""
     table = model_table(spark, base_dir)
@@ -62,7 +59,6 @@ MATCHUP_SCHEMA = (
 )
 
 
-@split_job(MATCHUP_SCHEMA)
 def matchup_answers(spark: SparkSession, base_dir: str, recent: int = 5) -> DataFrame:
     """Answer every valid match-up request with the classifier's view of both teams.
 
@@ -73,7 +69,7 @@ def matchup_answers(spark: SparkSession, base_dir: str, recent: int = 5) -> Data
     factors are the recent EPA, momentum and success differences.
     """
     table = model_table(spark, base_dir)
-    fitted = classifier_for(spark, base_dir, table)
+    fitted = classifier_for(spark, table)
     scored = M.score(fitted, table)
     w = Window.partitionBy("team").orderBy(F.col("season").desc(), F.col("week").desc(), F.col("game_id").desc())
     strength = (

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators.assemble import join_allowed, labelled_team_games
+from huddle.operators.assemble import labelled_team_games
 from huddle.operators.current import current_plays, current_schedule
 from huddle.operators.prepare import PLAY_INPUT_COLUMNS, prepare_plays
 from huddle.operators.rollup import offence_rollup, defence_rollup, play_pairs
 from huddle.operators.codes import normalise_schedule
-from huddle.session import keep
+from huddle.session import checkpointed
 from huddle.sources.tables import PLAYS, read_aliases, read_games, read_plays, read_teams
 
 
@@ -22,22 +23,33 @@ SCHEDULE_COLUMNS = ["game_id", "season", "week", "home_team", "away_team", "home
 
 @dataclass
 class TeamGameInputs:
-    """Lazy plans of the team-game build over one input folder."""
+    """The stages of the team-game build over one input folder.
+
+    The per-game pre-aggregate and the labelled rows feed several branches
+    (both rollups; joins, standings and windows). Both are small next to the
+    plays, and each is checkpointed when it is first asked for.
+    """
 
     plays: DataFrame
     current: DataFrame
     prepared: DataFrame
-    offence: DataFrame
-    defence: DataFrame
     schedule: DataFrame
-    labelled: DataFrame
-    pairs: DataFrame | None = None
 
-    def release(self) -> None:
-        """Drop the cached pre-aggregate and labelled rows once the caller is done."""
-        for df in (self.pairs, self.labelled):
-            if df is not None:
-                df.unpersist()
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return checkpointed(play_pairs(self.prepared))
+
+    @cached_property
+    def offence(self) -> DataFrame:
+        return offence_rollup(self.prepared, self.pairs)
+
+    @cached_property
+    def defence(self) -> DataFrame:
+        return defence_rollup(self.prepared, self.pairs)
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return checkpointed(labelled_team_games(self.offence, self.schedule))
 
 
 def team_game_inputs(
@@ -48,7 +60,7 @@ def team_game_inputs(
     normalise_codes: bool = False,
     clean_plays: str | None = None,
 ) -> TeamGameInputs:
-    """Build the lazy plans from the plays and games tables in ``base_dir``.
+    """Build the stages from the plays and games tables in ``base_dir``.
 
     ``seasons`` restricts both tables at the scan (a season is an attribute of
     the game, shared by all its plays and versions). ``normalise_codes``
@@ -73,12 +85,6 @@ def team_game_inputs(
     else:
         current = current_plays(plays.select(*present))
     prepared = prepare_plays(current)
-    # The per-game pre-aggregate and the labelled rows feed several branches
-    # (both rollups; joins, standings and windows), so each is kept after its
-    # first use instead of being recomputed from the shuffled plays. Both are
-    # small next to the plays (about one row per team and game).
-    pairs = keep(play_pairs(prepared))
-    offence, defence = offence_rollup(prepared, pairs), defence_rollup(prepared, pairs)
     if schedule is None:
         games = read_games(spark, base_dir)
         if seasons is not None:
@@ -86,11 +92,4 @@ def team_game_inputs(
         schedule = current_schedule(games, SCHEDULE_COLUMNS)
     if normalise_codes:
         schedule = normalise_schedule(schedule, read_aliases(spark, base_dir), read_teams(spark, base_dir))
-    sched = schedule
-    labelled = keep(labelled_team_games(offence, sched))
-    return TeamGameInputs(plays, current, prepared, offence, defence, sched, labelled, pairs)
-
-
-def labelled_with_allowed(inputs: TeamGameInputs, side: str = "opponent") -> DataFrame:
-    """Labelled offence rows plus the 23 allowed measures."""
-    return join_allowed(inputs.labelled, inputs.defence, side)
+    return TeamGameInputs(plays, current, prepared, schedule)

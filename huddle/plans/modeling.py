@@ -18,7 +18,6 @@ from huddle.ml import model as M
 from huddle.ml.splits import expanding_folds, splits_for
 from huddle.operators.dataset import FEATURE_COLUMNS
 from huddle.operators.rollup import KEYS
-from huddle.plans.checks import split_job
 from huddle.plans.features import build_team_game_dataset
 from huddle.session import checkpointed, work_dir
 
@@ -88,7 +87,6 @@ def standardise_long(long: DataFrame, train_seasons: list[int]) -> DataFrame:
     return j.select(*KEYS, "feature", z.alias("z"))
 
 
-@split_job("season int, week int, game_id string, team string, feature string, z double")
 def standardised_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature standardised with the training split's mean and spread."""
     table = model_table(spark, base_dir)
@@ -96,7 +94,6 @@ def standardised_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return standardise_long(feature_long_rows(table), s.train)
 
 
-@split_job("feature string, value double")
 def zero_variance_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features constant over the training rows, with their value (one aggregate pass)."""
     table = model_table(spark, base_dir)
@@ -162,14 +159,13 @@ def train_classifier(spark: SparkSession, table: DataFrame, source: str, k: int
     return fitted, scored, rows
 
 
-@split_job(M.CLASSIFIER_METRICS)
 def train_evaluate_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the win classifier on season splits; accuracy and ROC-AUC per split."""
-    _, _, rows = train_classifier(spark, model_table(spark, base_dir), base_dir)
+    table = model_table(spark, base_dir)
+    _, _, rows = train_classifier(spark, table, data_version(table))
     return spark.createDataFrame(rows, M.CLASSIFIER_METRICS)
 
 
-@split_job(M.CLASSIFIER_METRICS)
 def pre_match_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """The win classifier as a forecast: accuracy and ROC-AUC per split when every feature predates kickoff.
 
@@ -184,7 +180,6 @@ def pre_match_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, M.CLASSIFIER_METRICS)
 
 
-@split_job(M.REGRESSOR_METRICS)
 def train_evaluate_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the point-difference regressor on season splits; MAE per split."""
     table = model_table(spark, base_dir)
@@ -192,69 +187,69 @@ def train_evaluate_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted, _, rows = M.fit_regressor(table, FEATURE_COLUMNS, s)
     metrics = {"task": REGRESSOR_TASK, "source": base_dir, "settings": _settings("gbt_regressor", 15),
                "splits": s.as_dict(), **{f"{r[0]}_mae": r[2] for r in rows}, **{f"{r[0]}_rows": r[1] for r in rows}}
-    M.save_model(spark, fitted, _models_dir(spark), REGRESSOR_TASK, metrics, base_dir)
+    M.save_model(spark, fitted, _models_dir(spark), REGRESSOR_TASK, metrics, data_version(table))
     _write_run(spark, fitted, FEATURE_COLUMNS, metrics, REGRESSOR_TASK)
     return spark.createDataFrame(rows, M.REGRESSOR_METRICS)
 
 
-def classifier_for(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> PipelineModel:
-    """The newest registered classifier trained on ``base_dir``; fit one if there is none."""
-    found = M.load_newest(spark, _models_dir(spark), CLASSIFIER_TASK, base_dir)
-    if found is not None:
-        return found
-    table = table if table is not None else model_table(spark, base_dir)
-    fitted, _, _ = train_classifier(spark, table, base_dir)
-    return fitted
+def data_version(table: DataFrame) -> str:
+    """A name for the contents of a model table and its splits: models fitted on other data have another one."""
+    rows, digest = table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first()
+    return f"{rows}-{digest}-{json.dumps(splits_for(table).as_dict())}"
+
+
+def classifier_for(spark: SparkSession, table: DataFrame) -> PipelineModel:
+    """The newest registered classifier fitted on exactly this table and its splits; fit one if there is none."""
+    version = data_version(table)
+    found = M.load_newest(spark, _models_dir(spark), CLASSIFIER_TASK, version)
+    return found if found is not None else train_classifier(spark, table, version)[0]
 
 
-@split_job("season int, week int, game_id string, team string, win int, win_probability double")
 def gbt_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Win probabilities of the boosted classifier for every test-split row."""
     table = model_table(spark, base_dir)
     s = splits_for(table)
-    fitted = classifier_for(spark, base_dir, table)
+    fitted = classifier_for(spark, table)
     return M.score(fitted, s.rows(table, "test")).select(*KEYS, "win", "win_probability")
 
 
-@split_job("season int, week int, game_id string, team string, point_diff int, predicted_diff double")
 def gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point-difference predictions of the boosted regressor for every test-split row."""
     table = model_table(spark, base_dir)
     s = splits_for(table)
-    fitted = M.load_newest(spark, _models_dir(spark), REGRESSOR_TASK, base_dir)
+    fitted = M.load_newest(spark, _models_dir(spark), REGRESSOR_TASK, data_version(table))
     if fitted is None:
         fitted, _, _ = M.fit_regressor(table, FEATURE_COLUMNS, s)
     test = s.rows(table, "test").where(F.col("point_diff").isNotNull())
     return fitted.transform(test).select(*KEYS, "point_diff", F.col("prediction").alias("predicted_diff"))
 
 
-@split_job("season int, week int, game_id string, team string, predicted_win int, win_probability double")
 def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted win and win probability for every team-game row."""
     table = model_table(spark, base_dir)
     splits_for(table)
-    fitted = classifier_for(spark, base_dir, table)
+    fitted = classifier_for(spark, table)
     return M.score(fitted, table).select(*KEYS, "predicted_win", "win_probability")
 
 
-@split_job("season int, week int, game_id string, team string, p_before double, p_after double")
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of test rows before and after saving and loading the classifier in a new session."""
     table = model_table(spark, base_dir)
     s = splits_for(table)
-    fitted, _, _ = train_classifier(spark, table, base_dir)
+    version = data_version(table)
+    fitted, _, _ = train_classifier(spark, table, version)
     test = s.rows(table, "test")
     before = M.score(fitted, test).select(*KEYS, F.col("win_probability").alias("p_before"))
     other = spark.newSession()
-    path = M.newest_model_path(other, _models_dir(other), CLASSIFIER_TASK, base_dir)
-    loaded = PipelineModel.load(path)
+    path = M.newest_model_path(other, _models_dir(other), CLASSIFIER_TASK, version)
+    loaded = PipelineModel.read().session(other).load(path)
     after = M.score(loaded, test).select(*KEYS, F.col("win_probability").alias("p_after"))
     return before.join(after, KEYS, "left").select(*KEYS, "p_before", "p_after")
 
 
 def _scored_season(spark: SparkSession, base_dir: str, season: int | None, weeks: list[int] | None) -> DataFrame:
     table = model_table(spark, base_dir)
-    fitted = classifier_for(spark, base_dir, table)
+    fitted = classifier_for(spark, table)
     if season is None:
         season = table.agg(F.max("season")).first()[0]
     rows = table.where(F.col("season") == F.lit(season))
@@ -263,14 +258,12 @@ def _scored_season(spark: SparkSession, base_dir: str, season: int | None, weeks
     return M.score(fitted, rows)
 
 
-@split_job("season int, week int, game_id string, team string, opponent string, predicted_win int, win_probability double")
 def score_upcoming_games(spark: SparkSession, base_dir: str, season: int | None = None, weeks: list[int] | None = None) -> DataFrame:
     """Scores of the chosen weeks of a season (default: every week of the latest season)."""
     scored = _scored_season(spark, base_dir, season, weeks)
     return scored.select(*KEYS, "opponent", "predicted_win", "win_probability")
 
 
-@split_job("week int, team string, opponent string, predicted_win boolean, win_probability double, confidence double")
 def season_answers(spark: SparkSession, base_dir: str, season: int | None = None, weeks: list[int] | None = None) -> DataFrame:
     """Scored rows formatted as answers with rounded probability and confidence."""
     from huddle.functions.columns import confidence
@@ -286,7 +279,6 @@ def season_answers(spark: SparkSession, base_dir: str, season: int | None = None
 # Components ----------------------------------------------------------------
 
 
-@split_job("component int, feature string, loading double, variance_ratio double")
 def pca_components(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
     """Loadings of the first ``k`` principal components of the standardised training features."""
     table = model_table(spark, base_dir)
@@ -299,7 +291,6 @@ def pca_components(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame
     return loadings
 
 
-@split_job("k int, explained_variance double, validation_auc double, best boolean")
 def pca_component_sweep(
     spark: SparkSession, base_dir: str, ks=(5, 7, 9, 11, 13, 15, 17, 19), parallelism: int = 4
 ) -> DataFrame:
@@ -338,7 +329,6 @@ MOMENTUM_SETTINGS = [
 ]
 
 
-@split_job("metric string, span int, validation_accuracy double, validation_auc double, chosen boolean")
 def momentum_sweep(
     spark: SparkSession, base_dir: str, settings=tuple(MOMENTUM_SETTINGS), parallelism: int = 4
 ) -> DataFrame:
@@ -375,36 +365,33 @@ def _learner_job(spark: SparkSession, base_dir: str, kind: str, k: int, **params
     return spark.createDataFrame(rows, M.CLASSIFIER_METRICS)
 
 
-@split_job(M.CLASSIFIER_METRICS)
 def random_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest (200 trees, depth 15) on the first 20 components, per split."""
     return _learner_job(spark, base_dir, "forest", 20)
 
 
-@split_job(M.CLASSIFIER_METRICS)
 def neural_net_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed-forward network (200, 100 hidden units) on 15 components, per split."""
     return _learner_job(spark, base_dir, "mlp", 15, maxIter=200)
 
 
-@split_job(M.CLASSIFIER_METRICS)
 def logistic_classifier(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
     """Logistic regression with inverse regularisation strength C on 15 components, per split.
 
-    An L2 penalty of ``1 / (2 C)`` on the summed log-loss equals Spark's mean
-    log-loss with ``regParam = 1 / (C * n)`` for ``n`` training rows.
+    The penalty of ``1 / (2 C)`` falls on the coefficients of the components as
+    they are, which aren't standardised again. Spark takes the mean log-loss of
+    the ``n`` training rows, so its ``regParam`` is ``1 / (C * n)``.
     """
     table = model_table(spark, base_dir)
     s = splits_for(table)
     n = s.rows(table, "train").count()
-    _, _, rows = M.fit_classifier(table, FEATURE_COLUMNS, s, "logistic", 15, regParam=1.0 / (c * max(n, 1)), elasticNetParam=0.0)
+    _, _, rows = M.fit_classifier(table, FEATURE_COLUMNS, s, "logistic", 15, regParam=1.0 / (c * max(n, 1)), elasticNetParam=0.0, standardization=False)
     return spark.createDataFrame(rows, M.CLASSIFIER_METRICS)
 
 
 # Folds and search ------------------------------------------------------------
 
 
-@split_job("fold int, season int, role string")
 def expanding_season_folds(spark: SparkSession, base_dir: str, n_folds: int = 3) -> DataFrame:
     """Expanding-window folds over the training seasons: train on earlier, validate on the next."""
     from huddle.plans.inputs import team_game_inputs
@@ -421,8 +408,8 @@ SEARCH_SPACES = {
     "forest": {"numTrees": [100, 200, 300], "maxDepth": [5, 10, 15], "minInstancesPerNode": [1, 2, 5]},
     "gbt": {"maxIter": [25, 50, 100], "maxDepth": [2, 3, 4, 5], "stepSize": [0.03, 0.05, 0.1, 0.2],
             "subsamplingRate": [0.6, 0.8, 1.0]},
-    "mlp": {"layers_hidden": [(50,), (100,), (100, 50), (200, 100)], "maxIter": [100, 200],
-            "stepSize": [0.01, 0.03, 0.1]},
+    "mlp": {"layers_hidden": [(25,), (50,), (100,), (200,), (50, 25), (100, 25), (100, 50), (200, 50), (200, 100), (100, 50, 25)],
+            "maxIter": [25, 100]},
 }
 
 
@@ -437,7 +424,6 @@ def _candidates(kind: str, n: int, seed: int = 42) -> list[dict]:
     return grid[:n]
 
 
-@split_job("family string, candidate int, params string, mean_auc double, fold_aucs array<double>, best boolean")
 def random_search_cv(
     spark: SparkSession, base_dir: str, n_candidates: int = 20, n_folds: int = 3, parallelism: int = 8
 ) -> DataFrame:

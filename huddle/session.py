@@ -8,11 +8,8 @@ folder is not visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -61,27 +58,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-_KEPT: list[DataFrame] = []
-_KEPT_LOCK = threading.Lock()
-KEEP_LIMIT = 16
-
-
-def keep(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Persist an intermediate that several branches read, holding at most ``limit`` such frames.
-
-    The oldest kept frame is released when the limit is passed, so a long
-    session running many jobs does not accumulate cached data (a released
-    frame that is still used is recomputed from its lineage).
-    """
-    cap = KEEP_LIMIT if limit is None else limit
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    with _KEPT_LOCK:
-        _KEPT.append(kept)
-        while len(_KEPT) > cap:
-            _KEPT.pop(0).unpersist()
-    return kept
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared checkpoint folder, making sure one is set first."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -95,14 +71,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         root = ensure_checkpoint_dir(spark)
         base = root.rstrip("/") + "/huddle"
     return "/".join([base.rstrip("/"), *parts])
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path of a ``file:`` or plain path, else None."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    return os.path.abspath(_strip_scheme(path))

@@ -2,7 +2,7 @@
 
 Every table is read with the schema below, never an inferred one, so a
 malformed file fails at read time instead of changing column types downstream.
-Columns missing from a file come back as nulls.
+Columns missing from a file come back as nulls, except in plays.
 """
 
 from __future__ import annotations
@@ -68,7 +68,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_plays(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "plays")
+    """The plays with their declared types; columns that the files lack stay absent, as some measures have a fallback."""
+    path = table_path(base_dir, "plays")
+    there = set(spark.read.parquet(path).columns)
+    return spark.read.schema(T.StructType([f for f in PLAYS.fields if f.name in there])).parquet(path)
 
 
 def read_games(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,11 +43,6 @@ CASES = [
      checks_sql.EPA_QUANTILES_BY_TEAM_SEASON_SQL, ["season", "team"]),
     ("league_strength_by_season", checks.league_strength_by_season,
      checks_sql.LEAGUE_STRENGTH_BY_SEASON_SQL, ["league", "season"]),
-    ("season_splits", checks.season_splits, checks_sql.SEASON_SPLITS_SQL, ["season"]),
-    ("split_profile", checks.split_profile, checks_sql.SPLIT_PROFILE_SQL, ["split"]),
-    ("accuracy_by_split", checks.accuracy_by_split, checks_sql.ACCURACY_BY_SPLIT_SQL, ["split"]),
-    ("mae_by_split", checks.mae_by_split, checks_sql.MAE_BY_SPLIT_SQL, ["split"]),
-    ("auc_by_split", checks.auc_by_split, checks_sql.AUC_BY_SPLIT_SQL, ["split"]),
     ("team_display_lookup", answers.team_display_lookup, answers_sql.TEAM_DISPLAY_LOOKUP_SQL, ["code"]),
     ("validate_matchup_requests", answers.validate_matchup_requests,
      answers_sql.VALIDATE_MATCHUP_REQUESTS_SQL, ["request_id"]),
@@ -79,6 +74,8 @@ def test_split_jobs_on_thirteen_seasons(spark, large_dir):
         (checks.season_splits, checks_sql.SEASON_SPLITS_SQL, ["season"]),
         (checks.split_profile, checks_sql.SPLIT_PROFILE_SQL, ["split"]),
         (checks.auc_by_split, checks_sql.AUC_BY_SPLIT_SQL, ["split"]),
+        (checks.accuracy_by_split, checks_sql.ACCURACY_BY_SPLIT_SQL, ["split"]),
+        (checks.mae_by_split, checks_sql.MAE_BY_SPLIT_SQL, ["split"]),
         (checks.generalisation_gap, checks_sql.GENERALISATION_GAP_SQL, ["train_val_gap_acc"]),
     ]:
         got = job(spark, large_dir).toPandas()
