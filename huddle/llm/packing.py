@@ -32,7 +32,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, id: str =
 
     Gives ``id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids`` as
     little-endian unsigned 32-bit numbers. A null text counts as empty. The
-    tokenizer must drop white space.
+    tokenizer must drop white space and case.
     """
     fields = ["id", "piece", "start", "length", "ids_crc32", "ids"]
 

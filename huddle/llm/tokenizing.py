@@ -32,11 +32,23 @@ def load_tokenizer(path: str):
 
 
 class StretchCache(dict):
-    """Token results of text stretches: ``result`` turns ids into what is kept, which must add up."""
+    """Token results of text stretches: ``result`` turns ids into what is kept, which must add up.
 
-    def __init__(self, path: str, result: Callable[[list[int]], object]):
+    ``lower`` says that the tokenizer doesn't tell capital letters from small ones.
+    """
+
+    def __init__(self, path: str, result: Callable[[list[int]], object], lower: bool):
         super().__init__()
-        self.tokenizer, self.result = load_tokenizer(path), result
+        self.tokenizer, self.result, self.lower = load_tokenizer(path), result, lower
+        self.model = self.tokenizer.model
+
+    def ids(self, stretch: str) -> list[int]:
+        word = stretch.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            # Plain letters are never split before the model sees them, so it can have them at once. It writes a blank as Ġ.
+            whole = "Ġ" * (word != stretch) + (word.lower() if self.lower else word)
+            return [token.id for token in self.model.tokenize(whole)]
+        return self.tokenizer.encode(stretch, add_special_tokens=False).ids
 
     def __missing__(self, stretch: str):
         if len(self) > KEPT:
@@ -45,7 +57,7 @@ class StretchCache(dict):
             # The mark is a token of its own, and the word is most often known already.
             value = self[stretch[:-1]] + self[stretch[-1]]
         else:
-            value = self.result(self.tokenizer.encode(stretch, add_special_tokens=False).ids)
+            value = self.result(self.ids(stretch))
         self[stretch] = value
         return value
 
@@ -60,8 +72,8 @@ def id_bytes(ids: list[int]) -> bytes:
 
 @cache
 def word_tokenizer(path: str) -> Callable[[str], bytes]:
-    """For tokenizers that drop white space: a function that gives a text's ids as bytes. It is kept from task to task."""
-    known = StretchCache(path, id_bytes)
+    """For tokenizers that drop white space and case: a function that gives a text's ids as bytes. It is kept from task to task."""
+    known = StretchCache(path, id_bytes, lower=True)
     return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -71,7 +83,7 @@ def token_counter(path: str) -> Callable[[str], int]:
 
     Texts in which a blank stands before other white space are encoded whole.
     """
-    known = StretchCache(path, len)
+    known = StretchCache(path, len, lower=False)
 
     def count(text: str) -> int:
         if JOINED_BLANK.search(text):
