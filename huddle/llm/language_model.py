@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from huddle.llm.common import id_fold, read_documents, stored
 
 #: Tokens in a block and in a range, which bound the memory of a task.
-BLOCK_TOKENS, RANGE_TOKENS = 2_000_000, 2_000_000
+BLOCK_TOKENS, RANGE_TOKENS = 1_000_000, 2_000_000
 #: What a context says about a word is its estimate over the word's overall frequency, in steps of a sixteenth of an octave.
 STEPS, LEAST, MOST = 16, -30, 60
 CELLS = (MOST - LEAST) * STEPS + 2
@@ -106,7 +106,8 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row, ranges)
                 for order, (counts, (part, at, first)) in enumerate(zip(block.counts(), block.sent), start=1):
                     own = [(r, at[first[r] : first[r + 1]]) for r in range(ranges) if first[r] < first[r + 1]]
