@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huddle.plans import answers, checks, clusters, features, ingest, modeling, team_games
+from huddle.plans import answers, checks, clusters, features, forecasts, ingest, modeling, team_games
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -79,4 +79,9 @@ def catalogue() -> dict[str, Job]:
         "team_style_clusters": clusters.team_style_clusters,
         "game_context_clusters": clusters.game_context_clusters,
         "matchup_answers": clusters.matchup_answers,
+        "upcoming_matchups": forecasts.upcoming_matchups,
+        "forecast_calibration": forecasts.forecast_calibration,
+        "feature_drift": modeling.feature_drift,
+        "feature_importance": modeling.feature_importance,
+        "schedule_adjusted_ratings": checks.schedule_adjusted_ratings,
     }

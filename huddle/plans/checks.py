@@ -10,6 +10,7 @@ from huddle.ml import metrics
 from huddle.ml.splits import splits_for
 from huddle.operators import checks, codes
 from huddle.operators.current import current_schedule
+from huddle.operators.ratings import adjusted_ratings
 from huddle.operators.rollup import KEYS, play_pairs
 from huddle.plans.inputs import team_game_inputs
 from huddle.sources.tables import read_aliases, read_games, read_plays, read_teams
@@ -28,6 +29,11 @@ def team_code_normalisation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*SCHEDULE_OUT)
 
 
+def schedule_adjusted_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team's rating per season from its margins, adjusted for all its opponents."""
+    return adjusted_ratings(team_code_normalisation(spark, base_dir))
+
+
 def unmatched_team_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schedule codes matching no team, per season, with the alias's team."""
     return codes.unmatched_codes(_schedule(spark, base_dir), read_teams(spark, base_dir), read_aliases(spark, base_dir))

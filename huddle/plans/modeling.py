@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.ml import model as M
+from huddle.ml.importance import permutation_importance
 from huddle.ml.splits import expanding_folds, splits_for
 from huddle.operators.dataset import FEATURE_COLUMNS
+from huddle.operators.drift import season_drift
 from huddle.operators.rollup import KEYS
 from huddle.plans.features import build_team_game_dataset
 from huddle.session import checkpointed, work_dir
@@ -52,7 +54,7 @@ def _models_dir(spark: SparkSession) -> str:
     return work_dir(spark, "models")
 
 
-def _stamp() -> str:
+def run_stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
@@ -70,6 +72,11 @@ def feature_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_long_rows(build_team_game_dataset(spark, base_dir))
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature's distribution in each season against all earlier seasons."""
+    return season_drift(checkpointed(feature_long(spark, base_dir).select("season", "feature", "value")))
+
+
 def standardise_long(long: DataFrame, train_seasons: list[int]) -> DataFrame:
     """z = (value - mean) / sd with mean and population sd of training rows (z = value - mean where sd is 0).
 
@@ -116,7 +123,7 @@ def zero_variance_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _write_run(spark: SparkSession, fitted, features: list[str], metrics: dict, task: str) -> str:
     """Write the metrics record, component loadings and feature list of a run."""
-    run_dir = work_dir(spark, "runs", task, _stamp())
+    run_dir = work_dir(spark, "runs", task, run_stamp())
     record = json.dumps(metrics, default=float)
     spark.createDataFrame([(record,)], "record string").write.mode("overwrite").text(f"{run_dir}/metrics")
     if M.pca_model(fitted) is not None:
@@ -224,6 +231,13 @@ def gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     return fitted.transform(test).select(*KEYS, "point_diff", F.col("prediction").alias("predicted_diff"))
 
 
+def feature_importance(spark: SparkSession, base_dir: str, shuffles: int = 5) -> DataFrame:
+    """How much the win classifier's test ROC-AUC falls when each feature's values are shuffled."""
+    table = model_table(spark, base_dir)
+    test = splits_for(table).rows(table, "test")
+    return permutation_importance(classifier_for(spark, table), test, FEATURE_COLUMNS, KEYS, shuffles=shuffles)
+
+
 def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted win and win probability for every team-game row."""
     table = model_table(spark, base_dir)
@@ -287,7 +301,7 @@ def pca_components(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame
 
     fitted = Pipeline(stages=M.feature_stages(FEATURE_COLUMNS, k)).fit(s.rows(table, "train"))
     loadings = M.component_loadings(spark, fitted, FEATURE_COLUMNS)
-    loadings.write.mode("overwrite").parquet(work_dir(spark, "runs", "pca_components", _stamp()))
+    loadings.write.mode("overwrite").parquet(work_dir(spark, "runs", "pca_components", run_stamp()))
     return loadings
 
 

@@ -20,7 +20,7 @@ double-counts anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,27 +43,32 @@ def play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     )
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
 def write_play_batch(batch: DataFrame, batch_id: int, table_dir: str, rejected_dir: str) -> DataFrame:
-    """Store one micro-batch: its newest version per play (by season), and its keyless rows set aside."""
+    """Store one micro-batch: its newest version per play (by season and week), and its keyless rows set aside."""
     newest = current_plays(batch.select(*PLAY_COLUMNS))
-    newest.write.mode("overwrite").partitionBy("season").parquet(_batch_path(table_dir, batch_id))
+    newest.write.mode("overwrite").partitionBy("season", "week").parquet(batch_path(table_dir, batch_id))
     keyless = batch.where(F.col("game_id").isNull() | F.col("play_id").isNull())
-    keyless.write.mode("overwrite").parquet(_batch_path(rejected_dir, batch_id))
+    keyless.write.mode("overwrite").parquet(batch_path(rejected_dir, batch_id))
     return newest
 
 
-def read_clean_plays(spark: SparkSession, table_dir: str, seasons: list[int] | None = None) -> DataFrame:
+def period() -> Column:
+    """The season and week of a row as text; both are folders of the stored batches, so a filter on it prunes them."""
+    return F.concat_ws("/", "season", "week")
+
+
+def read_clean_plays(spark: SparkSession, table_dir: str, periods: list[str] | None = None) -> DataFrame:
     """The clean play table: newest version of every play over all stored batches.
 
-    ``seasons`` limits the read to those season folders of every batch.
+    ``periods`` (values of ``period()``) limits the read to those weeks' folders of every batch.
     """
     stored = spark.read.schema(STORED_PLAYS).parquet(table_dir)
-    if seasons is not None:
-        stored = stored.where(F.col("season").isin(list(seasons)))
+    if periods is not None:
+        stored = stored.where(period().isin(periods))
     return latest_per_key(stored.select(*PLAY_COLUMNS), ["game_id", "play_id"], "received_at")
 
 
@@ -110,16 +115,14 @@ class RollupSink(PlayTableSink):
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         newest = write_play_batch(batch, batch_id, self.table_dir, self.rejected_dir)
         spark = batch.sparkSession
-        touched = newest.select("game_id", "season").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        touched = newest.select("game_id", period().alias("period")).distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         touched = checkpointed(touched)
-        seasons = sorted(r[0] for r in touched.select("season").distinct().collect() if r[0] is not None)
-        current = read_clean_plays(spark, self.table_dir, seasons).join(
-            touched.select("game_id"), "game_id", "left_semi"
-        )
+        periods = [r[0] for r in touched.select("period").distinct().collect()]
+        current = read_clean_plays(spark, self.table_dir, periods).join(touched.select("game_id"), "game_id", "left_semi")
         rows = offence_rollup(prepare_plays(current))
-        rows.write.mode("overwrite").parquet(_batch_path(f"{self.rollup_dir}/rows", batch_id))
+        rows.write.mode("overwrite").parquet(batch_path(f"{self.rollup_dir}/rows", batch_id))
         touched.select("game_id", "batch_id").write.mode("overwrite").parquet(
-            _batch_path(f"{self.rollup_dir}/touched", batch_id)
+            batch_path(f"{self.rollup_dir}/touched", batch_id)
         )
 
 
