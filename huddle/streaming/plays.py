@@ -8,7 +8,8 @@ Structured Streaming in arrival order. Each micro-batch is handled by
   ``<table>/batch_id=<n>``; rows without keys go to ``<rejected>/batch_id=<n>``;
 * the clean play table is the newest version per (game_id, play_id) over all
   batches, so a late or corrected message, however late, replaces the older
-  one when the table is read;
+  one when the table is read; snapshots keep such reads from growing with the
+  number of batches;
 * the rollup sink recomputes the offence rollup of the games the batch
   touched, from their current plays, and records which batch last touched
   each game; a game's rows are those written by that batch.
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from huddle.operators.current import current_plays, latest_per_key
 from huddle.operators.prepare import prepare_plays
 from huddle.operators.rollup import KEYS, OFFENCE_COLUMNS, offence_rollup
+from huddle.sources.store import path_exists
 from huddle.sources.tables import PLAYS
 from huddle.session import checkpointed
 
@@ -61,26 +63,45 @@ def period() -> Column:
     return F.concat_ws("/", "season", "week")
 
 
-def read_clean_plays(spark: SparkSession, table_dir: str, periods: list[str] | None = None) -> DataFrame:
+def snapshot_end(spark: SparkSession, table_dir: str) -> int:
+    """The last batch that the newest finished snapshot of the table holds, or -1."""
+    finished = f"{table_dir}_snapshots/finished"
+    if not path_exists(spark, finished):
+        return -1
+    return spark.read.schema("last long").parquet(finished).agg(F.max("last")).first()[0]
+
+
+def read_clean_plays(spark: SparkSession, table_dir: str, periods: list[str] | None = None, before: int | None = None) -> DataFrame:
     """The clean play table: newest version of every play over all stored batches.
 
-    ``periods`` (values of ``period()``) limits the read to those weeks' folders of every batch.
+    Batches that a snapshot holds are read from there. ``periods`` (values of
+    ``period()``) limits the read to those weeks' folders, and ``before`` to
+    batches with a smaller number.
     """
-    stored = spark.read.schema(STORED_PLAYS).parquet(table_dir)
+    end = snapshot_end(spark, table_dir)
+    stored = spark.read.schema(STORED_PLAYS).parquet(table_dir).where(F.col("batch_id") > end)
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    if end >= 0:
+        snapshots = spark.read.schema(STORED_PLAYS).parquet(f"{table_dir}_snapshots/plays")
+        stored = stored.unionByName(snapshots.where(F.col("batch_id") == end))
     if periods is not None:
         stored = stored.where(period().isin(periods))
     return latest_per_key(stored.select(*PLAY_COLUMNS), ["game_id", "play_id"], "received_at")
 
 
-def compact_clean_plays(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    """Write the clean play table as one season-partitioned snapshot.
+def compact_clean_plays(spark: SparkSession, table_dir: str) -> None:
+    """Store a snapshot of the clean play table, which later reads use in place of the batches it holds.
 
-    Readers of the snapshot scan one row per play instead of every batch
-    folder; only the seasons present are replaced, so the job can be rerun.
+    The newest batch stays out, as the stream may still be writing it, so this
+    can run beside the stream. A snapshot counts once it is finished.
     """
-    from huddle.sources.store import write_seasons
-
-    write_seasons(checkpointed(read_clean_plays(spark, table_dir)), out_path)
+    newest = spark.read.schema(STORED_PLAYS).parquet(table_dir).agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - 1 <= snapshot_end(spark, table_dir):
+        return
+    plays = read_clean_plays(spark, table_dir, before=newest).hint("rebalance", "season", "week")
+    plays.write.mode("overwrite").partitionBy("season", "week").parquet(batch_path(f"{table_dir}_snapshots/plays", newest - 1))
+    spark.createDataFrame([(newest - 1,)], "last long").write.mode("append").parquet(f"{table_dir}_snapshots/finished")
 
 
 class PlayTableSink:
