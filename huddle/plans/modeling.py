@@ -19,6 +19,7 @@ from huddle.ml.importance import permutation_importance
 from huddle.ml.splits import expanding_folds, splits_for
 from huddle.operators.dataset import FEATURE_COLUMNS
 from huddle.operators.drift import season_drift
+from huddle.operators.rolling import momentum
 from huddle.operators.rollup import KEYS
 from huddle.plans.features import build_team_game_dataset
 from huddle.session import checkpointed, work_dir
@@ -348,14 +349,17 @@ def momentum_sweep(
 ) -> DataFrame:
     """Validation accuracy and ROC-AUC of the classifier for each momentum setting; choose on validation.
 
+    The model table is built once, and each setting replaces its momentum.
     Test seasons are never scored.
     """
     from huddle.ml.metrics import exact_auc
 
+    base = model_table(spark, base_dir)
+    s = splits_for(base)
+
     def one(metric: str, span: int):
         def task():
-            table = model_table(spark, base_dir, momentum_metric=metric, span=span)
-            s = splits_for(table)
+            table = checkpointed(momentum(base.drop("momentum_score"), metric, span))
             fitted = M.build_pipeline(FEATURE_COLUMNS, "gbt", "win", 15).fit(s.rows(table, "train"))
             val = M.score(fitted, s.rows(table, "validation")).select("win", "predicted_win", "win_probability")
             acc = val.agg(F.avg((F.col("predicted_win") == F.col("win")).cast("double"))).first()[0]
