@@ -16,7 +16,6 @@ from huddle.operators.rollup import KEYS
 from huddle.plans.inputs import team_game_inputs
 from huddle.sources import store
 from huddle.sources.tables import GAMES, PLAYS, read_games, read_plays
-from huddle.session import checkpointed
 
 PLAY_COLUMNS = [f.name for f in PLAYS.fields]
 GAME_COLUMNS = [f.name for f in GAMES.fields]
@@ -29,22 +28,22 @@ def ingest_play_table(spark: SparkSession, plays: DataFrame, table: str, rejecte
     NaN epa as null; its seasons are replaced, others kept. Returns the counts
     of rows read, exact repeats, superseded versions, set aside and written.
     """
-    clean = checkpointed(current_plays(plays))
-    store.write_seasons(clean, table)
+    store.write_seasons(current_plays(plays), table)
     plays_without_keys(plays).write.mode("overwrite").parquet(rejected)
-    keyed = plays.where(F.col("game_id").isNotNull() & F.col("play_id").isNotNull())
-    stats = plays.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when(F.col("game_id").isNull() | F.col("play_id").isNull(), 1)).alias("set_aside"),
+    # The counts need the key columns only.
+    versions = plays.groupBy("game_id", "play_id", "received_at").count()
+    per_play = versions.groupBy("game_id", "play_id").agg(F.sum("count").alias("messages"), F.count("*").alias("versions"))
+    keyed = F.col("game_id").isNotNull() & F.col("play_id").isNotNull()
+    total = lambda column, condition: F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+    n = per_play.agg(
+        total("messages", F.lit(True)).alias("read"), total("messages", keyed).alias("keyed"), total("versions", keyed).alias("versions"), F.count_if(keyed).alias("plays")
     ).first()
-    versions = keyed.select("game_id", "play_id", "received_at").distinct().count()
-    written = clean.count()
     report = {
-        "rows_read": stats["read"],
-        "rows_set_aside": stats["set_aside"],
-        "rows_repeated": stats["read"] - stats["set_aside"] - versions,
-        "rows_superseded": versions - written,
-        "rows_written": written,
+        "rows_read": n["read"],
+        "rows_set_aside": n["read"] - n["keyed"],
+        "rows_repeated": n["keyed"] - n["versions"],
+        "rows_superseded": n["versions"] - n["plays"],
+        "rows_written": n["plays"],
     }
     spark.createDataFrame([(json.dumps(report),)], "record string").write.mode("overwrite").text(table + "_report")
     return report
@@ -60,8 +59,7 @@ def ingest_plays(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current schedule table: one row per game, the latest version."""
     table = store.table_dir(spark, base_dir, "schedule")
-    current = checkpointed(current_schedule(read_games(spark, base_dir)))
-    store.write_seasons(current, table)
+    store.write_seasons(current_schedule(read_games(spark, base_dir)), table)
     return store.read_stored(spark, table, GAMES, GAME_COLUMNS)
 
 
@@ -80,8 +78,7 @@ def merge_score_updates(spark: SparkSession, base_dir: str, cutoff=None) -> Data
     games = read_games(spark, base_dir).where(F.col("game_id").isNotNull())
     t = cutoff if cutoff is not None else median_update_time(games)
     table = store.table_dir(spark, base_dir, "schedule_merged")
-    before = checkpointed(current_schedule(games.where(F.col("updated_at") < F.lit(t))))
-    store.write_seasons(before, table)
+    store.write_seasons(current_schedule(games.where(F.col("updated_at") < F.lit(t))), table)
     batch = games.where(F.col("updated_at") >= F.lit(t))
     store.merge_latest(spark, table, batch, ["game_id"], "updated_at", GAMES)
     return store.read_stored(spark, table, GAMES, GAME_COLUMNS)
@@ -103,7 +100,7 @@ def weekly_refresh(spark: SparkSession, base_dir: str, season: int | None = None
     inputs = team_game_inputs(spark, base_dir, seasons=[season])
     rows = inputs.labelled.where(F.col("season") == F.lit(season)).select(*REFRESH_COLUMNS)
     table = store.table_dir(spark, base_dir, "labelled_team_games")
-    store.write_seasons(checkpointed(rows), table)
+    store.write_seasons(rows, table)
     stored = spark.read.parquet(table).where(F.col("season") == F.lit(season))
     return stored.select(*REFRESH_COLUMNS)
 

@@ -57,7 +57,7 @@ def own_defence_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (season, week) of prepared plays with game and team-row counts."""
     inputs = team_game_inputs(spark, base_dir)
-    games = inputs.prepared.groupBy("season", "week").agg(F.countDistinct("game_id").alias("n_games"))
+    games = inputs.pairs.groupBy("season", "week").agg(F.countDistinct("game_id").alias("n_games"))
     rows = inputs.offence.groupBy("season", "week").agg(F.count(F.lit(1)).alias("n_team_rows"))
     return games.join(rows, ["season", "week"], "left").select(
         "season", "week", "n_games", F.coalesce("n_team_rows", F.lit(0)).cast("bigint").alias("n_team_rows")

@@ -38,9 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_seasons(df: DataFrame, path: str, partition: str = "season") -> None:
-    """Write ``df`` partitioned by season, replacing only the seasons it contains."""
+    """Write ``df`` partitioned by season, replacing only the seasons it contains.
+
+    Rows are gathered by season first, large seasons in several tasks, so that
+    a table gets few files and not one per task and season.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
