@@ -89,16 +89,18 @@ class Block:
         pairs = (keys[before] * np.uint64(0x9E3779B97F4A7C15) ^ keys[self.tokens]) * np.uint64(0xC2B2AE3D27D4EB4F)
         pairs ^= pairs >> np.uint64(29)
         distinct, self.pair = np.unique(pairs, return_inverse=True)
+        #: For words and pairs: what tells each one apart, and which of them go to each range that gets any.
         # Within its range a pair is told apart by 32 bits: ranges grow in number and not in size, so few ever coincide.
         self.sent = []
         for own, part in ((keys, keys), (distinct, (distinct >> np.uint64(32)).astype(np.uint32))):
-            range_ = ((own & np.uint64(0xFFFFFFFF)) % np.uint64(ranges)).astype(np.int64)
-            order = np.argsort(range_, kind="stable")
-            self.sent.append((part, order, np.searchsorted(range_[order], np.arange(ranges + 1))))
+            range_ = ((own & np.uint64(0xFFFFFFFF)) % np.uint64(ranges)).astype(np.int32)
+            order = np.argsort(range_, kind="stable").astype(np.int32)
+            used, first = np.unique(range_[order], return_index=True)
+            self.sent.append((part, dict(zip(used.tolist(), np.split(order, first[1:])))))
 
     def counts(self) -> list[np.ndarray]:
         """How often each distinct word and pair occurs in this block's training documents."""
-        return [np.bincount(x[self.training], minlength=len(part)) for x, (part, _, _) in zip((self.tokens, self.pair), self.sent)]
+        return [np.bincount(x[self.training], minlength=len(part)) for x, (part, _) in zip((self.tokens, self.pair), self.sent)]
 
 
 def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -109,9 +111,8 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row, ranges)
-                for order, (counts, (part, at, first)) in enumerate(zip(block.counts(), block.sent), start=1):
-                    own = [(r, at[first[r] : first[r + 1]]) for r in range(ranges) if first[r] < first[r + 1]]
-                    columns = [r for r, _ in own], [order] * len(own), [row["block"]] * len(own), [part[x].tobytes() for _, x in own], [counts[x].astype(np.uint32).tobytes() for _, x in own]
+                for order, (counts, (part, own)) in enumerate(zip(block.counts(), block.sent), start=1):
+                    columns = list(own), [order] * len(own), [row["block"]] * len(own), [part[x].tobytes() for x in own.values()], [counts[x].astype(np.uint32).tobytes() for x in own.values()]
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["range", "order", "block", "keys", "counts"])
 
     def add_up(asked: pa.Table) -> pa.Table:
@@ -170,10 +171,9 @@ def score_texts(documents: DataFrame, training: Column, id: str = "doc_id", text
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = Block(block.to_pylist()[0], ranges)
-        found = [np.zeros(len(part), np.int64) for part, _, _ in own.sent]
+        found = [np.zeros(len(part), np.int64) for part, _ in own.sent]
         for r, order, values in zip(*(answers[c].to_pylist() for c in ("range", "order", "counts"))):
-            _, at, first = own.sent[order - 1]
-            found[order - 1][at[first[r] : first[r + 1]]] = np.frombuffer(values, np.uint32)
+            found[order - 1][own.sent[order - 1][1][r]] = np.frombuffer(values, np.uint32)
         count, context, pair = found[0][own.tokens], found[0][own.before], found[1][own.pair]
         frequency = (count + 1) / (tokens + words + 1)
         cell = cells(pair, context, frequency)
