@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huddle.ml.splits import SPLITS, SeasonSplits
+from huddle.session import checkpointed
 
 FILLED_PREFIX = "f__"
 
@@ -126,6 +127,8 @@ def evaluate_classifier(scored: DataFrame, splits: SeasonSplits, label: str = "w
     """(split, n_rows, accuracy, roc_auc) per split from scored rows."""
     from huddle.ml.metrics import exact_auc
 
+    # Written once, so that the model doesn't run again for each metric.
+    scored = checkpointed(scored.select("season", label, "predicted_win", "win_probability"))
     counts = {
         r["split"]: r
         for r in scored.withColumn("split", splits.label())
