@@ -23,6 +23,8 @@ from huddle.llm.tokenizing import word_tokenizer
 
 #: Second lengths tried with each first one when patterns are enumerated.
 SECONDS = 24
+#: Share of a sequence that a pattern may leave empty.
+SLACK = 1 / 256
 #: Pieces of one length that one task numbers, on average; lengths are split further below RANK_PARTS.
 RANKED, RANK_PARTS = 100_000, 128
 
@@ -53,29 +55,43 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, id: str =
     return pieces if keep_ids else pieces.drop("ids")
 
 
-def patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns of one to three of the lengths, as rows of positions in ``lengths`` (ascending); -1 stands for none.
+def patterns(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns that nearly fill a sequence: rows of positions in ``lengths`` (ascending), and how often each occurs.
 
-    For each first length and a spread of second ones, the third is the largest that still fits.
+    Each first length goes alone and with a spread of second ones, and the
+    largest that still fits follows. Where these leave much room, as short
+    pieces do, the first two are repeated as often as they fit.
     """
-    largest = lambda room: np.searchsorted(lengths, room, "right") - 1
     first = np.arange(len(lengths))
-    alone = np.stack([first, largest(capacity - lengths), np.full(len(first), -1)], axis=1)
     spread = np.unique(np.linspace(0, len(lengths) - 1, SECONDS).astype(int))
     a, b = (x.ravel() for x in np.meshgrid(first, spread))
-    room = capacity - lengths[a] - lengths[b]
-    a, b, room = a[room >= 0], b[room >= 0], room[room >= 0]
-    found = np.concatenate([alone, np.stack([a, b, largest(room)], axis=1)])
-    return np.unique(-np.sort(-found, axis=1), axis=0)
-
-
-def repeats(found: np.ndarray, counts: np.ndarray, rounds: int = 300) -> np.ndarray:
+    a, b, both = np.append(first, a), np.append(first, b), np.repeat([0, 1], [len(first), len(a)])
+    size = lengths[a] + both * lengths[b]
+    a, b, both, size = (x[size <= capacity] for x in (a, b, both, size))
+
+    def filled(times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, number, room = [a, b], [times, times * both], capacity - times * size
+        for _ in range(2):
+            largest = np.maximum(np.searchsorted(lengths, room, "right") - 1, 0)
+            found.append(largest)
+            number.append(room // lengths[largest])
+            room = room - number[-1] * lengths[largest]
+        return np.stack(found, axis=1), np.stack(number, axis=1), room <= capacity * SLACK
+
+    once, repeated = filled(np.ones_like(a)), filled(capacity // size)
+    short = ~once[2] & repeated[2]
+    found, number = (np.concatenate([x[once[2]], y[short]]) for x, y in zip(once[:2], repeated[:2]))
+    return found, number
+
+
+def repeats(found: np.ndarray, number: np.ndarray, counts: np.ndarray, rounds: int = 300) -> np.ndarray:
     """Non-negative repeat counts of the patterns that fit the histogram best in least squares, by multiplicative updates."""
-    filled = found >= 0
-    gather = lambda per_length: np.where(filled, per_length[found], 0.0).sum(axis=1)
-    target, x = gather(counts.astype(float)), np.full(len(found), counts.sum() / max(1, filled.sum()))
+    pattern, column = number.nonzero()
+    at, times = found[pattern, column], number[pattern, column].astype(float)
+    gather = lambda per_length: np.bincount(pattern, times * per_length[at], minlength=len(found))
+    target, x = gather(counts.astype(float)), np.full(len(found), counts.sum() / max(1, number.sum()))
     for _ in range(rounds):
-        used = np.bincount(found[filled], np.broadcast_to(x[:, None], found.shape)[filled], minlength=len(counts))
+        used = np.bincount(at, times * x[pattern], minlength=len(counts))
         x *= target / np.maximum(gather(used), 1e-12)
     return x
 
@@ -118,17 +134,21 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[in
         return []
     lengths = np.array(sorted(histogram))
     counts = np.array([histogram[x] for x in lengths.tolist()])
-    found = patterns(lengths, capacity)
-    fitted = np.floor(repeats(found, counts) + 1e-6).astype(np.int64)
+    found, number = patterns(lengths, capacity)
+    fitted = np.floor(repeats(found, number, counts) + 1e-6).astype(np.int64)
     plan, left = [], counts.copy()
     for i in np.argsort(-fitted, kind="stable"):
         if not fitted[i]:
             break
-        own, times = np.unique(found[i][found[i] >= 0], return_counts=True)
-        if number := min(int(fitted[i]), int((left[own] // times).min())):
-            left[own] -= number * times
-            plan.append((lengths[found[i][found[i] >= 0]].tolist(), number))
-    return plan + best_fit(lengths[left > 0], left[left > 0], capacity) if left.any() else plan
+        inside = np.repeat(found[i], number[i])
+        own, times = np.unique(inside, return_counts=True)
+        if most := min(int(fitted[i]), int((left[own] // times).min())):
+            left[own] -= most * times
+            plan.append((lengths[np.sort(inside)[::-1]].tolist(), most))
+    if left.any():
+        plan += best_fit(lengths[left > 0], left[left > 0], capacity)
+    # Patterns gain nothing where pieces are so short or so few that best fit alone does as well.
+    return min(plan, best_fit(lengths, counts, capacity), key=lambda plan: sum(n for _, n in plan))
 
 
 def placed(plan: list[tuple[list[int], int]], length: Column, rank: Column, spark: SparkSession) -> Column:

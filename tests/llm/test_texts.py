@@ -210,6 +210,17 @@ def test_packing_wastes_little():
         assert sum(n for _, n in plan) <= 1.01 * sum(k * n for k, n in histogram.items()) / 4096 + 1
 
 
+@pytest.mark.parametrize("histogram", [{100: 40_000}, {512: 50_000, **{n: 100 for n in range(20, 512)}}, {60: 90_000, **{n: 3 for n in range(1, 60)}}, {700: 9_000, 648: 9_000, 30: 50}])
+def test_packing_fills_sequences_with_short_pieces(histogram):
+    plan = packing.packing_plan(histogram, 4096)
+    used = Counter()
+    for inside, repeated in plan:
+        assert sum(inside) <= 4096
+        used.update({x: n * repeated for x, n in Counter(inside).items()})
+    assert used == histogram
+    assert sum(n for _, n in plan) <= 1.03 * sum(k * n for k, n in histogram.items()) / 4096 + 1
+
+
 def test_credentials(spark, documents, nothing):
     pick = random.Random(2)
     value = lambda n=40: "".join(pick.choices("0123456789abcdef", k=n))
