@@ -18,8 +18,13 @@ from huddle.llm.packing import pack_documents
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those without any letters go."""
+    """Documents in some language; those without any letters go.
+
+    Without any labelled document no language can be told, and all with letters stay.
+    """
     model = train(docs, tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify(F.col("text"), model, spark)["lang"] != UNDETERMINED)
 
 
