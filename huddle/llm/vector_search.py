@@ -37,6 +37,15 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def spread_out(points: np.ndarray, number: int) -> np.ndarray:
+    """Up to ``number`` of the points, each the farthest from those before it, so that a group of near copies gives few."""
+    chosen, apart = [], np.full(len(points), np.inf)
+    for _ in range(min(number, len(points))):
+        chosen.append(int(apart.argmax()))
+        apart = np.minimum(apart, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    return points[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, places: int) -> np.ndarray:
     """For each vector, the numbers of its nearest pivots, nearest first."""
     distance = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
@@ -73,7 +82,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, id: str = "id", vecto
     queries = usable(queries, id, vector)
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(4 * pivots).toPandas()["vector"]
     points = np.unique(np.stack(sample.to_list()), axis=0) if len(sample) else np.zeros((0, 1))
-    points = np.random.default_rng(0).permutation(points)[:pivots]
+    points = spread_out(np.random.default_rng(0).permutation(points), pivots)
     places = min(places, len(points))
     blocks = -(-queries.count() // BLOCK) if len(points) else 0
     found = spark.createDataFrame([], "query_id long, id long, score double")
@@ -100,8 +109,10 @@ def nearest_in_batches(shared, k: int, reranked: float):
             ids, vectors = batch["id"].to_numpy(), matrix(batch["vector"])
             files = InvertedFiles(nearest_pivots(vectors, points, orders.shape[1]), len(points))
             number = min(len(ids), max(LEAST, round(reranked * len(ids))) + 1)
+            # Copies agree equally well with a query, and those with the smallest ids are wanted.
+            by_id = np.argsort(np.argsort(ids, kind="stable"))
             for i, (query, order) in enumerate(zip(queries, orders)):
-                near = np.argpartition(files.footrule(order), number - 1)[:number]
+                near = np.argpartition(files.footrule(order) * len(ids) + by_id, number - 1)[:number]
                 near = near[ids[near] != query_ids[i]]
                 own, score = np.append(best[i][0], ids[near]), np.append(best[i][1], np.sqrt(((vectors[near] - query) ** 2).sum(axis=1)))
                 ranked = np.lexsort((own, score))

@@ -32,3 +32,19 @@ def test_odd_vectors_take_no_part(spark):
     found = vector_search.search(table, table.where("id IN (0, 4)"), 10).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 9, 5.0)]
     assert vector_search.search(table.limit(0), table, 10).count() == 0 == vector_search.search(table, table.limit(0), 10).count()
+
+
+def test_copies_and_near_copies_are_found(spark):
+    pick = np.random.default_rng(4)
+    vectors = pick.normal(size=(3000, 32))
+    vectors[::3] = vectors[0]
+    vectors[1::3] = vectors[1] + 0.05 * pick.normal(size=(1000, 32))
+    ids = pick.permutation(3000)
+    table = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist())), "id long, vector array<double>").coalesce(1)
+    found = vector_search.search(table, table.where("id % 30 = 0"), 10).toPandas()
+    hits = {0: [], 1: [], 2: []}
+    for query in np.flatnonzero(ids % 30 == 0):
+        best = {i for i, _ in brute_force(ids, vectors, query, 10)}
+        hits[query % 3].append(len(best & set(found.loc[found["query_id"] == ids[query], "id"])) / 10)
+    recall = {kind: np.mean(x) for kind, x in hits.items()}
+    assert recall[0] == 1 and min(recall.values()) >= 0.9, recall
