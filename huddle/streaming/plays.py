@@ -12,7 +12,7 @@ Structured Streaming in arrival order. Each micro-batch is handled by
   number of batches;
 * the rollup sink recomputes the offence rollup of the games the batch
   touched, from their current plays, and records which batch last touched
-  each game; a game's rows are those written by that batch.
+  each game, and in which weeks; a game's rows are those written by that batch.
 
 Progress lives in the query's checkpoint. A batch replayed after a stop
 overwrites its own folders with the same rows, so a restart neither loses nor
@@ -138,14 +138,22 @@ class RollupSink(PlayTableSink):
         spark = batch.sparkSession
         touched = newest.select("game_id", period().alias("period")).distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         touched = checkpointed(touched)
-        periods = [r[0] for r in touched.select("period").distinct().collect()]
-        current = read_clean_plays(spark, self.table_dir, periods).join(touched.select("game_id"), "game_id", "left_semi")
+        current = read_clean_plays(spark, self.table_dir, self._periods(touched)).join(touched.select("game_id"), "game_id", "left_semi")
         rows = offence_rollup(prepare_plays(current))
         rows.write.mode("overwrite").parquet(batch_path(f"{self.rollup_dir}/rows", batch_id))
-        touched.select("game_id", "batch_id").write.mode("overwrite").parquet(
+        touched.select("game_id", "period", "batch_id").write.mode("overwrite").parquet(
             batch_path(f"{self.rollup_dir}/touched", batch_id)
         )
 
+    def _periods(self, touched: DataFrame) -> list[str] | None:
+        """Every week in which a touched game has stored plays; None, which stands for all, if an older batch didn't record its weeks."""
+        spark, known = touched.sparkSession, touched.select("period")
+        if path_exists(spark, f"{self.rollup_dir}/touched"):
+            earlier = spark.read.schema("game_id string, period string").parquet(f"{self.rollup_dir}/touched")
+            known = known.union(earlier.join(touched, "game_id", "left_semi").select("period"))
+        periods = [r[0] for r in known.distinct().collect()]
+        return None if None in periods else periods
+
 
 def read_rollup(spark: SparkSession, rollup_dir: str) -> DataFrame:
     """The maintained offence rollup: each game's rows from the batch that last touched it."""
