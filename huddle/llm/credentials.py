@@ -31,8 +31,8 @@ FORMAT = "format"
 KINDS = [*[kind for kind, *_ in PATTERNS], FORMAT]
 #: Tokens that are scored: long runs of the characters of common encodings, with a digit and a letter.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
-#: Documents searched for labelled examples, examples used for each kind, and their greatest length.
-SAMPLED_DOCUMENTS, EXAMPLES, LONGEST = 20_000, 500, 128
+#: Examples used for each kind, and how many characters of each; longer ones show their format without their end.
+EXAMPLES, SHOWN = 500, 1000
 #: Log-probability of a character that a format has never shown.
 UNSEEN = math.log(1e-6)
 
@@ -40,7 +40,7 @@ UNSEEN = math.log(1e-6)
 class Automaton:
     """A probabilistic automaton: for each state, transitions ``{character: [state, count]}``, visits and ends."""
 
-    def __init__(self, examples: list[str], confidence: float = 0.05):
+    def __init__(self, examples: list[str], lengths: tuple[int, int] | None = None, confidence: float = 0.05):
         self.next: list[dict[str, list[int]]] = [{}]
         self.visits, self.ends = [0], [0]
         for example in examples:
@@ -48,13 +48,14 @@ class Automaton:
         self.bound = math.sqrt(0.5 * math.log(2 / confidence))
         self._merge_states()
         #: Tokens belong to the format if it writes them about as readily as the least likely example.
-        self.threshold = min(map(self.score, examples), default=math.inf) - 0.1
-        self.lengths = (min(map(len, examples)), max(map(len, examples))) if examples else (0, 0)
+        self.threshold = min((self.score(e[:SHOWN], len(e) <= SHOWN) for e in examples), default=math.inf) - 0.1
+        #: The shortest and the longest that a token of the format can be.
+        self.lengths = lengths or (min(map(len, examples), default=0), max(map(len, examples), default=0))
 
     def _add(self, example: str) -> None:
         state = 0
         self.visits[0] += 1
-        for c in example:
+        for c in example[:SHOWN]:
             if c not in self.next[state]:
                 self.next[state][c] = [len(self.next), 0]
                 self.next.append({})
@@ -64,7 +65,7 @@ class Automaton:
             edge[1] += 1
             state = edge[0]
             self.visits[state] += 1
-        self.ends[state] += 1
+        self.ends[state] += len(example) <= SHOWN
 
     def _differ(self, a: int, n: int, b: int, m: int) -> bool:
         """Hoeffding's bound: whether shares a / n and b / m can't come from one probability."""
@@ -116,8 +117,8 @@ class Automaton:
             else:
                 settled.append(edge[0])
 
-    def score(self, token: str) -> float:
-        """Mean log-probability of the token's characters and its end."""
+    def score(self, token: str, ended: bool = True) -> float:
+        """Mean log-probability of the token's characters and, if it has ``ended``, its end."""
         state, total = 0, 0.0
         for i, c in enumerate(token):
             edge = self.next[state].get(c)
@@ -125,10 +126,12 @@ class Automaton:
                 return (total + UNSEEN * (len(token) - i)) / (len(token) + 1)
             total += math.log(edge[1] / self.visits[state])
             state = edge[0]
+        if not ended:
+            return total / len(token)
         return (total + (math.log(self.ends[state] / self.visits[state]) if self.ends[state] else UNSEEN)) / (len(token) + 1)
 
     def accepts(self, token: str) -> bool:
-        return self.lengths[0] <= len(token) <= self.lengths[1] and self.score(token) >= self.threshold
+        return self.lengths[0] <= len(token) <= self.lengths[1] and self.score(token[:SHOWN], len(token) <= SHOWN) >= self.threshold
 
 
 def announced(text: str) -> list[tuple[int, int, int, str]]:
@@ -152,22 +155,24 @@ def spans(text: str | None, formats: list[Automaton]) -> list[tuple[int, int, in
     return sorted(found)
 
 
-def learn_formats(documents: DataFrame, text: str = "text", sampled: int = SAMPLED_DOCUMENTS, examples: int = EXAMPLES) -> list[Automaton]:
-    """One automaton for each kind of announced credential in a sample of about ``sampled`` documents.
+def learn_formats(documents: DataFrame, text: str = "text", examples: int = EXAMPLES) -> list[Automaton]:
+    """One automaton for each kind of credential that any document announces.
 
-    At most ``examples`` different values of a kind come to the driver.
+    At most ``examples`` different values of a kind come to the driver, and of
+    each no more than an automaton reads. All values count for the lengths.
     """
-    number = documents.count()
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {(kind, value) for t in batch["text"].to_pylist() if t for _, kind, _, value in announced(t) if len(value) <= LONGEST}
+            rows = {(kind, value) for t in batch["text"].to_pylist() if t for _, kind, _, value in announced(t)}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string())], ["kind", "value"])
 
-    texts = documents.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(max(1, number))) < sampled)
-    found = stored(texts.mapInArrow(values, "kind int, value string").distinct(), "credentials")
-    labelled = [found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect() for kind in range(len(PATTERNS))]
-    return [Automaton([row["value"] for row in rows]) for rows in labelled if rows]
+    found = stored(documents.select(F.col(text).alias("text")).mapInArrow(values, "kind int, value string").distinct(), "credentials")
+    lengths = {r["kind"]: (r["least"], r["most"]) for r in found.groupBy("kind").agg(F.min(F.length("value")).alias("least"), F.max(F.length("value")).alias("most")).collect()}
+    # One character more than is read tells that a value goes on.
+    shown = found.select("kind", F.xxhash64("value").alias("place"), F.substring("value", 1, SHOWN + 1).alias("value"))
+    labelled = {kind: shown.where(F.col("kind") == kind).orderBy("place", "value").limit(examples).collect() for kind in sorted(lengths)}
+    return [Automaton([row["value"] for row in rows], lengths[kind]) for kind, rows in labelled.items()]
 
 
 def find_credentials(text: Column, formats: list[Automaton], spark: SparkSession) -> Column:

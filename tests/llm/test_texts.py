@@ -243,3 +243,15 @@ def test_licences(spark, documents, nothing):
     assert [(r["id"], r["license"], r["line"]) for r in found] == [(0, "MIT", 2), (1, "proprietary", 1), (5, "GPL-3.0", 1)]
     assert [round(r["dice"], 3) for r in found] == [1, 1, round(2 * 10 / (11 + 12), 3)]
     assert licenses.find_licenses(documents).count() == 0 == licenses.find_licenses(nothing).count()
+def test_rare_and_long_credentials(spark):
+    # All values are made up for the test.
+    pick = random.Random(6)
+    value = lambda n: "".join(pick.choices("0123456789GHJKLMNPQR", k=n))
+    rare = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text"))
+    told = spark.createDataFrame([(-i, f"token = {value(n)}") for i, n in enumerate([40, 40, 40, 300, 3000], start=1)], "doc_id long, text string")
+    formats = credentials.learn_formats(rare.union(told))
+    for n in (40, 200, 2500):
+        assert credentials.spans(f"see {value(n)} here", formats) == [(4, len(credentials.PATTERNS), 4 + n)], n
+    assert not credentials.spans("see " + "Z9-" * 50, formats)
+
+
