@@ -1,13 +1,20 @@
-"""Licence scanning: lines and whole texts against licence templates, by word bigrams.
+"""Licence scanning: lines, stretches of words and whole texts against licence templates, by word bigrams.
 
 A template matches when the Dice coefficient of the two sets of word bigrams
 reaches the threshold. That is only possible for texts of nearly the template's
-size, so a text is compared with the few templates whose size allows it. All
-of it is Spark SQL expressions.
+size, so a text is compared with the few templates whose size allows it.
+Notices that wrap over several lines or stand inside a longer one are found as
+stretches of words that begin with a bigram of the template. All of it is Spark
+SQL expressions.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +36,15 @@ TEMPLATES = [
 ]
 
 
+def words(text: Column) -> Column:
+    """The words of a text, in lower case and without punctuation."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a text, in lower case and without punctuation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    """The distinct pairs of neighbouring words of a text."""
+    own = words(text)
+    pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
 
 
@@ -45,11 +57,57 @@ def template_table(spark: SparkSession, templates: list[tuple[str, str, str]], t
     return sized.withColumn("size", F.explode(F.sequence(F.ceil(own * ratio - 1e-9).cast("int"), F.floor(own / ratio + 1e-9).cast("int")))).drop("wording")
 
 
+def telling_words(pairs: set[str], needed: int) -> set[str]:
+    """Long words of a template of which any text has one that shares ``needed`` of the template's bigrams."""
+    told, left = set(), pairs
+    for word in sorted({w for pair in pairs for w in pair.split()}, key=lambda w: (-len(w), w)):
+        if len(left) < needed:
+            break
+        if any(word in pair for pair in left):
+            told.add(word)
+            left = {pair for pair in left if word not in pair}
+    return told
+
+
+def find_stretches(source: DataFrame, templates: list[tuple[str, str, str]], threshold: float) -> DataFrame:
+    """Stretches of words, across line breaks, that match a template: ``id``, ``license``, ``kind``, ``dice`` and the ``line`` on which they begin."""
+    ratio, rows, told = threshold / (2 - threshold), [], set()
+    for name, kind, wording in templates:
+        own = re.findall(r"[^\W_]+", wording.lower())
+        pairs = [f"{a} {b}" for a, b in zip(own, own[1:])]
+        if pairs:
+            template = sorted(set(pairs))
+            needed = math.ceil(len(template) * ratio - 1e-9)
+            told |= telling_words(set(template), needed)
+            rows += [(start, name, kind, template, needed, math.ceil(len(pairs) / ratio)) for start in template]
+    known = source.sparkSession.createDataFrame(rows, "start string, license string, kind string, template array<string>, needed int, most int")
+    starts, longest = sorted({row[0] for row in rows}), max((row[-1] for row in rows), default=1)
+    lower = F.lower("text")
+    texts = source.where(reduce(or_, [lower.contains(word) for word in sorted(told)], F.lit(False)))
+    placed = lambda line, i: F.transform(F.filter(words(line), lambda w: w != ""), lambda w: F.struct(w.alias("word"), (i + 1).alias("line")))
+    texts = texts.select("id", F.flatten(F.transform(F.split("text", r"\r?\n"), placed)).alias("words"))
+    joined = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a["word"], F.lit(" "), b["word"]))
+    texts = texts.select("id", F.col("words.line").alias("lines"), joined.alias("pairs"))
+    begun = F.filter(F.transform("pairs", lambda pair, i: F.when(pair.isin(starts), i)), lambda i: i.isNotNull())
+    stretch = lambda i: F.struct(F.get("lines", i).alias("line"), F.filter(F.slice("pairs", i + 1, longest), lambda pair: pair.isNotNull()).alias("pairs"))
+    found = texts.select("id", F.explode(F.transform(begun, stretch)).alias("s")).select("id", "s.line", "s.pairs", F.get("s.pairs", F.lit(0)).alias("start"))
+    found = found.join(F.broadcast(known), "start").withColumn("pairs", F.slice("pairs", F.lit(1), F.col("most")))
+    found = found.where(F.size(F.array_intersect("pairs", "template")) >= F.col("needed"))
+
+    def dice(size: Column) -> Column:
+        own = F.array_distinct(F.slice("pairs", F.lit(1), size))
+        return 2 * F.size(F.array_intersect(own, F.col("template"))) / (F.size(own) + F.size("template"))
+
+    best = F.array_max(F.transform(F.sequence("needed", F.size("pairs")), dice))
+    return found.select("id", "license", "kind", best.alias("dice"), "line").where(F.col("dice") >= threshold)
+
+
 def find_licenses(documents: DataFrame, id: str = "doc_id", text: str = "text", templates: list[tuple[str, str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Each licence that a row's text names, once: ``id``, ``license``, ``kind``, the best ``dice``, and the first ``line`` that names it, from 1.
 
-    Line 0 stands for a text of several lines that as a whole matches a
-    template. Null and empty texts name none. Rows that repeat an id are merged.
+    Where no line names it by itself, ``line`` is the one on which the best
+    stretch of words begins, or 0 if only the text as a whole matches. Null and
+    empty texts name none. Rows that repeat an id are merged.
     """
     spark = documents.sparkSession
     known = template_table(spark, templates, threshold)
@@ -63,7 +121,11 @@ def find_licenses(documents: DataFrame, id: str = "doc_id", text: str = "text",
     sized = found.withColumn("own", bigrams(F.col("unit"))).withColumn("size", F.size("own"))
     shared = F.size(F.array_intersect("own", "template"))
     scored = sized.join(F.broadcast(known), "size").withColumn("dice", 2 * shared / (F.col("size") + F.size("template"))).where(F.col("dice") >= threshold)
-    return scored.groupBy("id", "license", "kind").agg(F.max("dice").alias("dice"), F.coalesce(F.min(F.when(F.col("line") > 0, F.col("line"))), F.lit(0)).alias("line"))
+    columns = ["id", "license", "kind", "dice", "line"]
+    both = scored.select(*columns, F.lit(True).alias("whole")).union(find_stretches(source, templates, threshold).select(*columns, F.lit(False)))
+    of_line, of_stretch = F.min(F.when(F.col("whole") & (F.col("line") > 0), F.col("line"))), F.min(F.when(~F.col("whole"), F.struct(-F.col("dice"), "line")))["line"]
+    dice = F.coalesce(F.max(F.when(F.col("whole"), F.col("dice"))), F.max("dice"))
+    return both.groupBy("id", "license", "kind").agg(dice.alias("dice"), F.coalesce(of_line, of_stretch, F.lit(0)).alias("line"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

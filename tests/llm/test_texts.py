@@ -255,3 +255,14 @@ def test_rare_and_long_credentials(spark):
     assert not credentials.spans("see " + "Z9-" * 50, formats)
 
 
+def test_licences(spark, documents, nothing):
+    rows = ["Intro.\nRELEASED under the *MIT* License!\nmore", "All rights reserved.", "the license of the river", None, "", "This work is now licensed under the GNU General Public License, version 3.\n" * 2]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("id").collect()
+    assert [(r["id"], r["license"], r["line"]) for r in found] == [(0, "MIT", 2), (1, "proprietary", 1), (5, "GPL-3.0", 1)]
+    assert [round(r["dice"], 3) for r in found] == [1, 1, round(2 * 10 / (11 + 12), 3)]
+    wrap = lambda text, n: "\n".join(" ".join(text.split()[i : i + n]) for i in range(0, len(text.split()), n))
+    for wording in (lambda text: "Intro of the file.\n" + wrap(text, 6), lambda text: "Some words of the author come first. " + text + " More of them follow in the same line."):
+        rows = [(i, "river stone " * 400 + "\n" + wording(text)) for i, (_, _, text) in enumerate(licenses.TEMPLATES)]
+        found = {(r["id"], r["license"]) for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert found >= {(i, name) for i, (name, _, _) in enumerate(licenses.TEMPLATES)}
+    assert licenses.find_licenses(documents).count() == 0 == licenses.find_licenses(nothing).count()
