@@ -4,7 +4,8 @@ A word's probability mixes its maximum-likelihood estimate after the word
 before it with its smoothed overall frequency. How much the first counts for
 depends on how often the context was seen: contexts fall into buckets by
 frequency, and expectation-maximisation finds each bucket's weight on counts
-from which the word that is being predicted has been deleted.
+from which the word that is being predicted has been deleted. Rounded estimates
+serve to fit the weights; texts are scored in a second pass, from exact counts.
 
 No table of n-grams is broadcast. Documents are packed into blocks of numbered
 words. Each block sends the distinct n-grams it needs, with its own counts, to
@@ -50,7 +51,7 @@ def encode_blocks(documents: DataFrame) -> DataFrame:
     def row(block: int, ids: list, training: list, lengths: list, tokens: list, numbers: Numbers) -> pa.RecordBatch:
         keys = np.array([xxhash.xxh64_intdigest(word) for word in numbers], np.uint64)
         values = [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([training], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64()))]
-        return pa.RecordBatch.from_arrays([*values, pa.array([np.concatenate(tokens).tobytes()]), pa.array([keys.tobytes()])], fields)
+        return pa.RecordBatch.from_arrays([*values, pa.array([planes(np.concatenate(tokens))]), pa.array([keys.tobytes()])], fields)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -75,12 +76,23 @@ def encode_blocks(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(encode, "block long, ids array<long>, training array<boolean>, lengths array<long>, tokens binary, keys binary")
 
 
+def planes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones and so on: the zeros of small numbers lie together and take little room when compressed."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def numbers(values: bytes, size: int) -> np.ndarray:
+    """The ``size`` unsigned values, of 32 or 64 bits each, that ``planes`` has written."""
+    found = np.frombuffer(values, np.uint8).reshape(-1, size).T if size else np.zeros((0, 4), np.uint8)
+    return np.ascontiguousarray(found).view(np.uint32 if found.shape[1] == 4 else np.uint64).ravel()
+
+
 class Block:
     """One block's tokens and distinct n-grams, in the order in which they are sent to the ranges."""
 
     def __init__(self, row: dict, ranges: int):
         self.ids, self.lengths = row["ids"], np.array(row["lengths"])
-        self.tokens, keys = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["keys"], np.uint64)
+        self.tokens, keys = numbers(row["tokens"], self.lengths.sum()).view(np.int32), np.frombuffer(row["keys"], np.uint64)
         self.training = np.repeat(np.array(row["training"]), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
         before = np.roll(self.tokens, 1)
@@ -89,20 +101,31 @@ class Block:
         pairs = (keys[before] * np.uint64(0x9E3779B97F4A7C15) ^ keys[self.tokens]) * np.uint64(0xC2B2AE3D27D4EB4F)
         pairs ^= pairs >> np.uint64(29)
         distinct, self.pair = np.unique(pairs, return_inverse=True)
-        #: For words and pairs: what tells each one apart, and which of them go to each range that gets any.
-        # Within its range a pair is told apart by 32 bits: ranges grow in number and not in size, so few ever coincide.
+        #: For words and pairs: the hash of each one, and which of them go to each range that gets any.
         self.sent = []
-        for own, part in ((keys, keys), (distinct, (distinct >> np.uint64(32)).astype(np.uint32))):
+        for own in (keys, distinct):
             range_ = ((own & np.uint64(0xFFFFFFFF)) % np.uint64(ranges)).astype(np.int32)
             order = np.argsort(range_, kind="stable").astype(np.int32)
             used, first = np.unique(range_[order], return_index=True)
-            self.sent.append((part, dict(zip(used.tolist(), np.split(order, first[1:])))))
+            self.sent.append((own, dict(zip(used.tolist(), np.split(order, first[1:])))))
 
     def counts(self) -> list[np.ndarray]:
         """How often each distinct word and pair occurs in this block's training documents."""
         return [np.bincount(x[self.training], minlength=len(part)) for x, (part, _) in zip((self.tokens, self.pair), self.sent)]
 
 
+def add_up(asked: pa.Table) -> pa.Table:
+    """Answers to the blocks that ask one range for n-grams of one order: the totals of all blocks' counts, in 64 bits where any needs them."""
+    sizes = asked["size"].to_pylist()
+    keys, counts = ([numbers(*x) for x in zip(asked[column].to_pylist(), sizes)] for column in ("keys", "counts"))
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, np.concatenate(counts))
+    total = total.astype(np.uint32 if total.max() < 2**32 else np.uint64)
+    answers = np.split(total[which], np.cumsum(sizes)[:-1])
+    known = [int((total > 0).sum())] + [0] * (len(keys) - 1)
+    return pa.table({"range": asked["range"], "order": asked["order"], "block": asked["block"], "counts": pa.array(map(planes, answers), pa.binary()), "known": pa.array(known, pa.int64())})
+
+
 def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
     """For each block, range and n-gram order, the corpus-wide counts of what the block holds, and the number of different ones in the range."""
 
@@ -112,30 +135,24 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row, ranges)
                 for order, (counts, (part, own)) in enumerate(zip(block.counts(), block.sent), start=1):
-                    columns = list(own), [order] * len(own), [row["block"]] * len(own), [part[x].tobytes() for x in own.values()], [counts[x].astype(np.uint32).tobytes() for x in own.values()]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["range", "order", "block", "keys", "counts"])
-
-    def add_up(asked: pa.Table) -> pa.Table:
-        order = asked["order"][0].as_py()
-        keys = [np.frombuffer(k, np.uint64 if order == 1 else np.uint32) for k in asked["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in asked["counts"].to_pylist()])
-        _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(which, counts).astype(np.uint32)
-        answers = np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])
-        known = [int((total > 0).sum())] + [0] * (len(keys) - 1)
-        return pa.table({"range": asked["range"], "order": asked["order"], "block": asked["block"], "counts": pa.array([a.tobytes() for a in answers], pa.binary()), "known": pa.array(known, pa.int64())})
-
-    asked = blocks.mapInArrow(ask, "range int, order int, block long, keys binary, counts binary")
+                    columns = list(own), [order] * len(own), [row["block"]] * len(own), [planes(part[x]) for x in own.values()], [planes(counts[x].astype(np.uint32)) for x in own.values()], [len(x) for x in own.values()]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64()))], ["range", "order", "block", "keys", "counts", "size"])
+
+    asked = blocks.mapInArrow(ask, "range int, order int, block long, keys binary, counts binary, size long")
     return asked.groupBy("range", "order").applyInArrow(add_up, "range int, order int, block long, counts binary, known long")
 
 
+def buckets(context: np.ndarray) -> np.ndarray:
+    """The bucket of contexts that occur so often."""
+    return np.minimum(np.log2(np.maximum(context, 1)).astype(np.int64), BUCKETS - 1)
+
+
 def cells(pair: np.ndarray, context: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """The cell of each token: its context's frequency bucket and what the context says about the word."""
-    bucket = np.minimum(np.log2(np.maximum(context, 1)).astype(np.int64), BUCKETS - 1)
     with np.errstate(divide="ignore"):
         ratio = np.log2(pair / np.maximum(context, 1) / frequency)
     step = np.where(pair > 0, np.clip(np.rint((ratio - LEAST) * STEPS), 0, CELLS - 2) + 1, 0)
-    return bucket * CELLS + step.astype(np.int64)
+    return buckets(context) * CELLS + step.astype(np.int64)
 
 
 def cell_ratios() -> np.ndarray:
@@ -169,45 +186,40 @@ def score_texts(documents: DataFrame, training: Column, id: str = "doc_id", text
     counts = stored(corpus_counts(blocks, ranges), "counts")
     words = counts.where("order = 1").agg(F.sum("known")).first()[0] or 0
 
-    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def looked_up(block: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
+        """A block, and for each of its tokens how often the word, the one before and both together occur in training texts."""
         own = Block(block.to_pylist()[0], ranges)
         found = [np.zeros(len(part), np.int64) for part, _ in own.sent]
         for r, order, values in zip(*(answers[c].to_pylist() for c in ("range", "order", "counts"))):
-            found[order - 1][own.sent[order - 1][1][r]] = np.frombuffer(values, np.uint32)
-        count, context, pair = found[0][own.tokens], found[0][own.before], found[1][own.pair]
-        frequency = (count + 1) / (tokens + words + 1)
-        cell = cells(pair, context, frequency)
+            at = own.sent[order - 1][1][r]
+            found[order - 1][at] = numbers(values, len(at))
+        return own, found[0][own.tokens], found[0][own.before], found[1][own.pair]
+
+    def delete(block: pa.Table, answers: pa.Table) -> pa.Table:
+        own, count, context, pair = looked_up(block, answers)
         t = own.training
         deleted = np.bincount(cells(pair[t] - 1, context[t] - 1, count[t] / (tokens + words)), minlength=1)
-        document = np.repeat(np.arange(len(own.ids)), own.lengths)
-        both, number = np.unique(document * (BUCKETS * CELLS) + cell, return_counts=True)
-        ends = np.searchsorted(both, np.arange(len(own.ids) + 1) * (BUCKETS * CELLS)).astype(np.int32)
-        lists = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
-        texts = pa.table({
-            "id": pa.array(own.ids, pa.int64()), "training": block["training"].combine_chunks().flatten(), "n_tokens": pa.array(own.lengths),
-            "n_known": pa.array(np.add.reduceat(count > 0, own.starts, dtype=np.int64)), "base_score": pa.array(np.add.reduceat(np.log10(frequency), own.starts)),
-            "cells": lists(both % (BUCKETS * CELLS), ends), "numbers": lists(number, ends),
-        })
         used = np.flatnonzero(deleted)
-        summary = {"cells": lists(used, [0, len(used)]), "numbers": lists(deleted[used], [0, len(used)])}
-        return pa.concat_tables([texts, pa.table({f.name: summary.get(f.name, pa.nulls(1, f.type)) for f in texts.schema})])
+        return pa.table({"cell": pa.array(used, pa.int64()), "n": pa.array(deleted[used], pa.int64())})
 
-    schema = "id long, training boolean, n_tokens long, n_known long, base_score double, cells array<int>, numbers array<int>"
-    weighed = stored(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(weigh, schema), "weighed")
+    both = blocks.groupBy("block").cogroup(counts.groupBy("block"))
     histogram = np.zeros(BUCKETS * CELLS)
-    deleted = weighed.where("n_tokens IS NULL").select(F.explode(F.arrays_zip("cells", "numbers")).alias("c")).groupBy("c.cells").agg(F.sum("c.numbers").alias("n")).toPandas()
-    histogram[deleted["cells"].to_numpy(np.int64)] = deleted["n"].to_numpy(float)
-    weights = fit_weights(histogram.reshape(BUCKETS, CELLS))
-    gains = spark.sparkContext.broadcast(np.log10(weights * cell_ratios() + 1 - weights).ravel())
-
-    @F.arrow_udf("double")
-    def gain(cells: pa.Array, numbers: pa.Array) -> pa.Array:
-        sums = np.concatenate([[0.0], np.cumsum(gains.value[cells.flatten().to_numpy()] * numbers.flatten().to_numpy())])
-        ends = np.cumsum(np.concatenate([[0], cells.value_lengths().to_numpy()]))
-        return pa.array(sums[ends[1:]] - sums[ends[:-1]])
-
-    scored = weighed.where("n_tokens IS NOT NULL")
-    return scored.select("id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + gain("cells", "numbers")).alias("score"))
+    deleted = both.applyInArrow(delete, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    histogram[deleted["cell"].to_numpy(np.int64)] = deleted["n"].to_numpy(float)
+    weights = fit_weights(histogram.reshape(BUCKETS, CELLS)).ravel()
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        own, count, context, pair = looked_up(block, answers)
+        frequency, weight = (count + 1) / (tokens + words + 1), weights[buckets(context)]
+        mixed = weight * pair / np.maximum(context, 1) + (1 - weight) * frequency
+        sums = lambda values: pa.array(np.add.reduceat(values, own.starts))
+        return pa.table({
+            "id": pa.array(own.ids, pa.int64()), "training": block["training"].combine_chunks().flatten(), "n_tokens": pa.array(own.lengths),
+            "n_known": sums((count > 0).astype(np.int64)), "base_score": sums(np.log10(frequency)), "score": sums(np.log10(mixed)),
+        })
+
+    scored = both.applyInArrow(score, "id long, training boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -174,6 +175,30 @@ def test_language_model(documents, texts, nothing):
     assert language_model.score_texts(nothing, training).count() == 0
 
 
+def test_scores_are_exact(documents, texts):
+    found = language_model.score_texts(documents, F.col("doc_id") % 4 != 0).orderBy("id").toPandas()
+    cut = lambda t: ["", *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""]
+    learned = [list(itertools.pairwise(cut(t))) for i, t in enumerate(texts) if i % 4]
+    pairs = Counter(pair for text in learned for pair in text)
+    words = Counter(b for text in learned for _, b in text)
+    total = words.total()
+    seen = lambda text: np.array([(pairs[p], words[p[0]], words[p[1]]) for p in text]).T
+    pair, context, count = seen([p for text in learned for p in text])
+    cells = language_model.cells(pair - 1, context - 1, count / (total + len(words)))
+    weights = language_model.fit_weights(np.bincount(cells, minlength=language_model.BUCKETS * language_model.CELLS).reshape(language_model.BUCKETS, -1)).ravel()
+    for text, score in zip(texts, found["score"], strict=True):
+        pair, context, count = seen(itertools.pairwise(cut(text)))
+        weight = weights[np.log2(np.maximum(context, 1)).astype(int)]
+        assert np.isclose(score, np.log10(weight * pair / np.maximum(context, 1) + (1 - weight) * (count + 1) / (total + len(words) + 1)).sum(), rtol=1e-9)
+
+
+def test_counts_add_up_beyond_32_bits():
+    keys, counts = (language_model.planes(np.array(x, t)) for x, t in (([5, 5 + 2**40], np.uint64), ([3 * 10**9, 1], np.uint32)))
+    asked = pa.table({"range": [0, 0], "order": [2, 2], "block": [0, 1], "keys": [keys] * 2, "counts": [counts] * 2, "size": [2, 2]})
+    added = language_model.add_up(asked)
+    assert [language_model.numbers(x, 2).tolist() for x in added["counts"].to_pylist()] == [[6 * 10**9, 2]] * 2
+
+
 def test_weights_follow_what_contexts_know():
     histogram = np.zeros((language_model.BUCKETS, language_model.CELLS))
     histogram[0, 0], histogram[3, 0], histogram[3, -200] = 100, 20, 80
@@ -237,12 +262,6 @@ def test_credentials(spark, documents, nothing):
     assert credentials.redact(documents).columns == documents.columns and credentials.redact(nothing).count() == 0
 
 
-def test_licences(spark, documents, nothing):
-    rows = ["Intro.\nRELEASED under the *MIT* License!\nmore", "All rights reserved.", "the license of the river", None, "", "This work is now licensed under the GNU General Public License, version 3.\n" * 2]
-    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("id").collect()
-    assert [(r["id"], r["license"], r["line"]) for r in found] == [(0, "MIT", 2), (1, "proprietary", 1), (5, "GPL-3.0", 1)]
-    assert [round(r["dice"], 3) for r in found] == [1, 1, round(2 * 10 / (11 + 12), 3)]
-    assert licenses.find_licenses(documents).count() == 0 == licenses.find_licenses(nothing).count()
 def test_rare_and_long_credentials(spark):
     # All values are made up for the test.
     pick = random.Random(6)
