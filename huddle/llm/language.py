@@ -26,8 +26,6 @@ WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 #: Longer words are read in stretches of this many letters, which keeps their probabilities above zero.
 STRETCH = 32
-#: Pieces longer than this many letters are left out of the vocabulary.
-LONGEST_PIECE = 6
 #: Distinct words whose probabilities a worker keeps at a time.
 KEPT_WORDS = 400_000
 NO_PIECE, UNKNOWN_LETTER = 0, 1
@@ -39,7 +37,7 @@ def read_pieces(path: str) -> dict[str, int]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-    letters = {p for p in found if len(p) <= LONGEST_PIECE and p == p.lower() and (p.removeprefix(WORD_START).isalpha() or p == WORD_START)}
+    letters = {p for p in found if p == p.lower() and (p.removeprefix(WORD_START).isalpha() or p == WORD_START)}
     return {p: i for i, p in enumerate(sorted(letters), start=2)}
 
 
@@ -59,13 +57,15 @@ def lattices(words: list[str], pieces: dict[str, int]) -> Iterator[tuple[np.ndar
     by_length: dict[int, list[int]] = {}
     for i, word in enumerate(words):
         by_length.setdefault(len(word), []).append(i)
-    get = pieces.get
+    get, sizes = pieces.get, sorted({1, *map(len, pieces)})
     for length, at in by_length.items():
-        spans = [(max(0, end - size), end, size <= end) for end in range(1, length + 1) for size in range(1, LONGEST_PIECE + 1)]
+        own = [size for size in sizes if size <= length]
+        spans = [(max(0, end - size), end, size <= end) for end in range(1, length + 1) for size in own]
         for low in range(0, len(at), 20_000):
             part = at[low : low + 20_000]
-            found = np.array([get(word[a:b], NO_PIECE) if fits else NO_PIECE for word in map(words.__getitem__, part) for a, b, fits in spans], dtype=np.int32)
-            found = found.reshape(len(part), length, LONGEST_PIECE)
+            known = np.array([get(word[a:b], NO_PIECE) if fits else NO_PIECE for word in map(words.__getitem__, part) for a, b, fits in spans], dtype=np.int32)
+            found = np.full((len(part), length, own[-1]), NO_PIECE, np.int32)
+            found[:, :, np.array(own) - 1] = known.reshape(len(part), length, len(own))
             single = found[:, :, 0]
             single[single == NO_PIECE] = UNKNOWN_LETTER
             yield np.array(part), found
@@ -73,12 +73,15 @@ def lattices(words: list[str], pieces: dict[str, int]) -> Iterator[tuple[np.ndar
 
 def forward(found: np.ndarray, p: np.ndarray) -> np.ndarray:
     """Probability of each prefix of each word and language, summed over its segmentations."""
-    words, length, _ = found.shape
+    words, length, longest = found.shape
     sums = np.zeros((words, length + 1, p.shape[1]))
     sums[:, 0] = 1
     for end in range(1, length + 1):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
-            sums[:, end] += sums[:, end - size] * p[found[:, end - 1, size - 1]]
+        for size in range(1, min(end, longest) + 1):
+            # Few words have a long piece at a given place.
+            at = found[:, end - 1, size - 1].nonzero()[0]
+            if len(at):
+                sums[at, end] += sums[at, end - size] * p[found[at, end - 1, size - 1]]
     return sums
 
 
@@ -87,17 +90,20 @@ def expected_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int]
     used = np.zeros(len(p))
     for at, found in lattices(words, pieces):
         ahead = forward(found, p[:, None])[:, :, 0]
-        length = found.shape[1]
+        _, length, longest = found.shape
         back = np.zeros_like(ahead)
         back[:, length] = 1
         for start in range(length - 1, -1, -1):
-            for size in range(1, min(length - start, LONGEST_PIECE) + 1):
-                back[:, start] += back[:, start + size] * p[found[:, start + size - 1, size - 1]]
+            for size in range(1, min(length - start, longest) + 1):
+                has = found[:, start + size - 1, size - 1].nonzero()[0]
+                back[has, start] += back[has, start + size] * p[found[has, start + size - 1, size - 1]]
         weight = counts[at] / ahead[:, length]
         for end in range(1, length + 1):
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
-                piece = found[:, end - 1, size - 1]
-                used += np.bincount(piece, weight * ahead[:, end - size] * p[piece] * back[:, end], minlength=len(p))
+            for size in range(1, min(end, longest) + 1):
+                has = found[:, end - 1, size - 1].nonzero()[0]
+                if len(has):
+                    piece = found[has, end - 1, size - 1]
+                    np.add.at(used, piece, weight[has] * ahead[has, end - size] * p[piece] * back[has, end])
     return used
 
 

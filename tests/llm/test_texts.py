@@ -59,6 +59,18 @@ def test_word_probability_sums_all_segmentations():
     assert np.isclose(language.forward(found, p)[0, -1, 0], total)
 
 
+def test_vocabulary_keeps_its_long_pieces():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    words = {p for p in map(model.id_to_piece, range(model.get_piece_size())) if p.isalpha() and p == p.lower()}
+    pieces = language.read_pieces(tokenizer("piece_bpe_32k.model"))
+    assert words <= pieces.keys()
+    longest = max(words, key=len)
+    (_, found), = language.lattices([longest], pieces)
+    assert found[0, -1, len(longest) - 1] == pieces[longest]
+
+
 def test_languages_of_unseen_documents(spark, small_dir):
     found = language.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held_out = found.where("held_out AND lang IS NOT NULL").toPandas()
