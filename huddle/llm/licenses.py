@@ -82,8 +82,8 @@ def find_stretches(source: DataFrame, templates: list[tuple[str, str, str]], thr
             rows += [(start, name, kind, template, needed, math.ceil(len(pairs) / ratio)) for start in template]
     known = source.sparkSession.createDataFrame(rows, "start string, license string, kind string, template array<string>, needed int, most int")
     starts, longest = sorted({row[0] for row in rows}), max((row[-1] for row in rows), default=1)
-    lower = F.lower("text")
-    texts = source.where(reduce(or_, [lower.contains(word) for word in sorted(told)], F.lit(False)))
+    # Inside an array the text is put in lower case once, and not for each word.
+    texts = source.where(F.exists(F.array(F.lower("text")), lambda lower: reduce(or_, [lower.contains(word) for word in sorted(told)], F.lit(False))))
     placed = lambda line, i: F.transform(F.filter(words(line), lambda w: w != ""), lambda w: F.struct(w.alias("word"), (i + 1).alias("line")))
     texts = texts.select("id", F.flatten(F.transform(F.split("text", r"\r?\n"), placed)).alias("words"))
     joined = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a["word"], F.lit(" "), b["word"]))
