@@ -6,9 +6,10 @@ bitmap of parities, its odd sketch: two sketches differ in the more bits the
 less similar the texts are, which sorts out most chance meetings. What is left
 is compared on the full sets.
 
-Large groups of near copies never compare all their pairs. Everything in a band
-is first compared with one member. What that joins needs no comparison among
-itself; only members that stand apart are then compared with the rest.
+Chains of texts whose sketches agree make up candidate groups, far fewer and
+smaller than the corpus. Each is compared exactly, tile by tile, by multiplying
+matrices that say which text holds which shingle. A comparison gives back only
+as many links as it needs to join what belongs together, never all its pairs.
 """
 
 from __future__ import annotations
@@ -24,12 +25,16 @@ from pyspark.sql import functions as F
 from huddle.llm.common import read_documents, stored
 from huddle.llm.near_duplicates import components
 
-#: MinHash bands and samples in each. Sets with a similarity of 0.8 share a band but for one pair in four million.
-BANDS, SAMPLES = 58, 6
+#: MinHash bands and samples in each. Sets with a similarity of 0.8 share a band but for one pair in eighty million.
+BANDS, SAMPLES = 46, 5
 #: Bits of an odd sketch.
 SKETCH = 512
 #: Shingles whose samples are taken at a time, which bounds the memory for one text.
-SAMPLED = 4096
+SAMPLED = 1024
+#: Texts in a tile of a candidate group, on average; a pair of tiles is one unit of work.
+TILE = 2048
+#: Columns of a matrix that are multiplied at a time.
+COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(2014)
 SALTS, FACTORS = (_random.integers(0, 2**63, BANDS * SAMPLES).astype(np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
@@ -51,7 +56,13 @@ def shingles(text: bytes | None, words: int) -> np.ndarray:
 
 def samples(members: np.ndarray) -> np.ndarray:
     """MinHash samples of a set: its least member in each of many random orders."""
-    return np.min([((members[low : low + SAMPLED, None] ^ SALTS) * FACTORS).min(axis=0) for low in range(0, len(members), SAMPLED)], axis=0)
+    halves, salts, factors = (x.astype(np.uint32) for x in (members >> np.uint64(32), SALTS, FACTORS))  # 32 bits are enough to order a text's shingles, and faster
+    least = np.full(len(salts), np.iinfo(np.uint32).max)
+    for low in range(0, len(halves), SAMPLED):
+        mixed = halves[low : low + SAMPLED, None] ^ salts
+        mixed *= factors
+        np.minimum(least, mixed.min(axis=0), out=least)
+    return least.astype(np.uint64)
 
 
 def odd_sketch(sampled: np.ndarray) -> bytes:
@@ -101,20 +112,71 @@ def different_bits(a: Column, b: Column) -> Column:
     return of(a, b)
 
 
-def overlap(a: Column, b: Column, words: int) -> Column:
-    """How many distinct shingles two texts share, and how many they have together."""
-
-    @F.arrow_udf("both long, any long")
-    def of(a: pa.Array, b: pa.Array) -> pa.Array:
-        counts = []
-        for pair in zip(a, b):
-            x, y = (shingles(text.as_py(), words) for text in pair)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            counts.append((both, len(x) + len(y) - both))
-        found = np.array(counts, np.int64).reshape(-1, 2)
-        return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["both", "any"])
-
-    return of(a, b)
+def similar(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the ``sets`` (rows) share at least ``percent`` of all members with which of the ``others`` (columns)."""
+    sizes = [np.array([len(x) for x in side], np.int64) for side in (sets, others)]
+    members = [np.unique(np.concatenate(side)) for side in (sets, others)]
+    common = np.intersect1d(*members, assume_unique=True)
+    both = np.zeros((len(sets), len(others)))
+    places = []
+    for side, size in zip((sets, others), sizes):
+        own, row = np.concatenate(side), np.repeat(np.arange(len(side)), size)
+        column = np.minimum(np.searchsorted(common, own), max(0, len(common) - 1))
+        held = common[column] == own if len(common) else np.zeros(len(own), bool)
+        order = np.argsort(column[held], kind="stable")
+        places.append((row[held][order], column[held][order]))
+    for low in range(0, len(common), COLUMNS):
+        parts = []
+        for (row, column), side in zip(places, (sets, others)):
+            within = slice(*np.searchsorted(column, (low, low + COLUMNS)))
+            part = np.zeros((len(side), min(COLUMNS, len(common) - low)), np.float32)
+            part[row[within], column[within] - low] = 1
+            parts.append(part)
+        both += parts[0] @ parts[1].T
+    return 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
+
+
+def spanning(near: np.ndarray, start: int) -> list[tuple[int, int]]:
+    """Links that join what a matrix of neighbours joins, without rings. Columns are numbered from ``start``; 0 if they are the rows themselves."""
+    group, found = np.arange(start + near.shape[1]), []
+    for i in np.flatnonzero(near.any(axis=1)):
+        others = start + np.flatnonzero(near[i])
+        joined, first = np.unique(group[others], return_index=True)
+        new = joined != group[i]
+        if new.any():
+            found += [(i, j) for j in others[first[new]].tolist()]
+            group[np.isin(group, joined[new])] = group[i]
+    return found
+
+
+def exact_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join all similar texts of each candidate group, given as ``id`` and ``candidates``."""
+    parts = members.groupBy("candidates").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
+    # Small groups share units of work; large ones get one for each pair of their tiles.
+    units = -(-members.count() // TILE)
+    small = F.col("parts") == 1
+    tiled = members.join(parts, "candidates").withColumn("tile", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.when(small, F.pmod(F.xxhash64("candidates"), F.lit(max(1, units)))).alias("unit"), F.when(~small, F.col("candidates")).alias("large"),
+        F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "candidates", "id",
+    )
+
+    def compare(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by([("candidates", "ascending"), ("tile", "ascending"), ("id", "ascending")])
+        ids, group = unit["id"].to_numpy(), unit["candidates"].to_numpy()
+        sets = [shingles(text.as_py(), words) for text in unit["text"]]
+        pairs = []
+        if unit["i"][0].as_py() != unit["j"][0].as_py():
+            cut = int((unit["tile"].to_numpy() == unit["i"][0].as_py()).sum())
+            pairs += spanning(similar(sets[:cut], sets[cut:], percent), cut) if 0 < cut < len(sets) else []
+        else:
+            starts = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+            for low, high in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
+                pairs += [(low + a, low + b) for a, b in spanning(similar(sets[low:high], sets[low:high], percent), 0)]
+        found = ids[np.array(pairs, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
+
+    return tiled.join(texts, "id").groupBy("unit", "large", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text", words: int = 2, percent: int = 80) -> DataFrame:
@@ -137,22 +199,23 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text",
     met = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     banded = stored(banded.join(met.select("band", "first"), "band"), "bands")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` that are similar enough."""
-        sketch, wording = (lambda side: one_each.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))), (lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")))
-        likely = pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(different_bits(F.col("sketch_a"), F.col("sketch_b")) <= most_different_bits(percent / 100)).select("a", "b")
-        compared = stored(likely, "likely-pairs").join(wording("b"), "b").join(wording("a"), "a").select("a", "b", overlap(F.col("text_a"), F.col("text_b"), words).alias("of"))
-        return stored(compared.where(F.lit(100) * F.col("of.both") >= F.lit(percent) * F.col("of.any")).select("a", "b"), "links")
+    def likely(pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose sketches agree well enough."""
+        sketch = lambda side: one_each.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+        close = different_bits(F.col("sketch_a"), F.col("sketch_b")) <= most_different_bits(percent / 100)
+        return stored(pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(close).select("a", "b"), "likely-pairs")
 
-    with_first = banded.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = linked(with_first)
+    # Everything in a band is compared with its first member. Only what that leaves apart, mostly chance meetings, is then compared with the rest of the band.
+    links = likely(banded.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     roots = components(links)
     placed = banded.join(roots, banded["id"] == roots["node"], "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     largest = placed.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     placed = stored(placed.join(largest.select("band", "largest"), "band"), "placed")
     apart = placed.where("root != largest").select("band", F.col("id").alias("other"), F.col("root").alias("other_root"))
     crossing = placed.join(apart, "band").where("root != other_root").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    roots = components(links.union(linked(crossing.join(with_first, ["a", "b"], "left_anti"))))
+    candidates = components(links.union(likely(crossing)))
+    members = stored(candidates.select(F.col("node").alias("id"), F.col("root").alias("candidates")).union(candidates.select("root", "root").distinct()), "candidates")
+    roots = components(exact_links(members, texts, words, percent))
     named = sets.join(roots, sets["first"] == roots["node"], "left").select("digest", F.coalesce("root", "first").alias("component"))
     return own.join(named, "digest", "left").select("id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 

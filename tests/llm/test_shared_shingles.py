@@ -47,7 +47,10 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert shared_shingles.similar_groups(table.limit(0)).count() == 0
 
 
-def test_a_large_group_around_the_limit_is_joined_whole(spark):
+@pytest.mark.parametrize("tile", [shared_shingles.TILE, 60])
+def test_a_large_group_around_the_limit_is_joined_whole(spark, monkeypatch, tile):
+    monkeypatch.setattr(shared_shingles, "TILE", tile)
+    monkeypatch.setattr(shared_shingles, "COLUMNS", tile)
     # Pairs of these copies lie on both sides of the limit, so one member never reaches all the others.
     texts = made_up_copies(random.Random(9), 400, 120, 0.05)
     group = plain_groups(texts, 80)
