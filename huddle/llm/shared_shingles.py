@@ -33,6 +33,8 @@ SKETCH = 512
 SAMPLED = 1024
 #: Texts in a tile of a candidate group, on average; a pair of tiles is one unit of work.
 TILE = 2048
+#: Ids that are broadcast at most, to pick out the texts of candidates before they are moved.
+FEW = 2_000_000
 #: Columns of a matrix that are multiplied at a time.
 COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -153,11 +155,13 @@ def exact_links(members: DataFrame, texts: DataFrame, words: int, percent: int)
     """Links ``(a, b)`` that join all similar texts of each candidate group, given as ``id`` and ``candidates``."""
     parts = members.groupBy("candidates").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
     # Small groups share units of work; large ones get one for each pair of their tiles.
-    units = -(-members.count() // TILE)
+    number = members.count()
+    if number <= FEW:
+        texts = texts.join(F.broadcast(members.select("id")), "id", "left_semi")
     small = F.col("parts") == 1
     tiled = members.join(parts, "candidates").withColumn("tile", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        F.when(small, F.pmod(F.xxhash64("candidates"), F.lit(max(1, units)))).alias("unit"), F.when(~small, F.col("candidates")).alias("large"),
+        F.when(small, F.pmod(F.xxhash64("candidates"), F.lit(-(-number // TILE) or 1))).alias("unit"), F.when(~small, F.col("candidates")).alias("large"),
         F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "candidates", "id",
     )
 
@@ -195,18 +199,21 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text",
     own = stored(texts.select("id", described(F.col("text"), words).alias("of")).select("id", "of.*"), "shingles")
     sets = own.where("id IS NOT NULL AND n > 0").groupBy("digest").agg(F.min("id").alias("first"))
     one_each = own.join(sets, (own["digest"] == sets["digest"]) & (own["id"] == sets["first"]), "left_semi")
+    sketches = stored(one_each.select("id", "sketch"), "sketches")
     banded = one_each.select("id", F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    banded = stored(banded.join(met.select("band", "first"), "band"), "bands")
+    banded = stored(banded.join(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"), "bands")
+    # In each band, the text that meets the most others is the likeliest to be what the others were copied from.
+    meetings = banded.groupBy("id").agg(F.sum("size").alias("meetings"))
+    centres = banded.join(meetings, "id").groupBy("band").agg(F.max_by("id", F.struct("meetings", "id")).alias("centre"))
 
     def likely(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` whose sketches agree well enough."""
-        sketch = lambda side: one_each.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+        sketch = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
         close = different_bits(F.col("sketch_a"), F.col("sketch_b")) <= most_different_bits(percent / 100)
         return stored(pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(close).select("a", "b"), "likely-pairs")
 
-    # Everything in a band is compared with its first member. Only what that leaves apart, mostly chance meetings, is then compared with the rest of the band.
-    links = likely(banded.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    # Everything in a band is compared with its centre. Only what that leaves apart, mostly chance meetings, is then compared with the rest of the band.
+    links = likely(banded.join(centres, "band").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
     roots = components(links)
     placed = banded.join(roots, banded["id"] == roots["node"], "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     largest = placed.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
