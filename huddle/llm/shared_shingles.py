@@ -15,6 +15,7 @@ as many links as it needs to join what belongs together, never all its pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ SKETCH = 512
 SAMPLED = 1024
 #: Texts in a tile of a candidate group, on average; a pair of tiles is one unit of work.
 TILE = 2048
-#: Ids that are broadcast at most, to pick out the texts of candidates before they are moved.
+#: Ids that are broadcast at most, to pick out the values of candidates before they are moved.
 FEW = 2_000_000
 #: Columns of a matrix that are multiplied at a time.
 COLUMNS = 4096
@@ -103,13 +104,17 @@ def described(text: Column, words: int) -> Column:
     return of(text.cast("binary"))
 
 
+def bitmaps(sketches: pa.Array) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH // 64)
+
+
 def different_bits(a: Column, b: Column) -> Column:
     """In how many bits two sketches differ."""
 
     @F.arrow_udf("int")
     def of(a: pa.Array, b: pa.Array) -> pa.Array:
-        bits = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, SKETCH // 64) for x in (a, b)]
-        return pa.array(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int32))
+        return pa.array(np.bitwise_count(bitmaps(a) ^ bitmaps(b)).sum(axis=1, dtype=np.int32))
 
     return of(a, b)
 
@@ -151,36 +156,39 @@ def spanning(near: np.ndarray, start: int) -> list[tuple[int, int]]:
     return found
 
 
-def exact_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join all similar texts of each candidate group, given as ``id`` and ``candidates``."""
-    parts = members.groupBy("candidates").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    # Small groups share units of work; large ones get one for each pair of their tiles.
+def tiled_links(members: DataFrame, values: DataFrame, prepare: Callable[[pa.Array], Sequence], near: Callable[[Sequence, Sequence], np.ndarray]) -> DataFrame:
+    """Links ``(a, b)`` that join everything near within each group of ``members``, given as ``id`` and ``group``.
+
+    ``values`` holds a ``value`` for each ``id``. ``prepare`` turns those of a
+    unit of work into what ``near`` compares, all of one side with all of the
+    other. Small groups share units; large ones get one for each pair of tiles.
+    """
+    parts = members.groupBy("group").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
     number = members.count()
     if number <= FEW:
-        texts = texts.join(F.broadcast(members.select("id")), "id", "left_semi")
+        values = values.join(F.broadcast(members.select("id").distinct()), "id", "left_semi")
     small = F.col("parts") == 1
-    tiled = members.join(parts, "candidates").withColumn("tile", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    tiled = members.join(parts, "group").withColumn("tile", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        F.when(small, F.pmod(F.xxhash64("candidates"), F.lit(-(-number // TILE) or 1))).alias("unit"), F.when(~small, F.col("candidates")).alias("large"),
-        F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "candidates", "id",
+        F.when(small, F.pmod(F.xxhash64("group"), F.lit(-(-number // TILE) or 1))).alias("unit"), F.when(~small, F.col("group")).alias("large"),
+        F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "group", "id",
     )
 
     def compare(unit: pa.Table) -> pa.Table:
-        unit = unit.sort_by([("candidates", "ascending"), ("tile", "ascending"), ("id", "ascending")])
-        ids, group = unit["id"].to_numpy(), unit["candidates"].to_numpy()
-        sets = [shingles(text.as_py(), words) for text in unit["text"]]
+        unit = unit.sort_by([("group", "ascending"), ("tile", "ascending"), ("id", "ascending")])
+        ids, group, value = unit["id"].to_numpy(), unit["group"].to_numpy(), prepare(unit["value"].combine_chunks())
         pairs = []
         if unit["i"][0].as_py() != unit["j"][0].as_py():
             cut = int((unit["tile"].to_numpy() == unit["i"][0].as_py()).sum())
-            pairs += spanning(similar(sets[:cut], sets[cut:], percent), cut) if 0 < cut < len(sets) else []
+            pairs += spanning(near(value[:cut], value[cut:]), cut) if 0 < cut < len(value) else []
         else:
-            starts = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+            starts = np.flatnonzero(np.diff(group, prepend=~group[0]))
             for low, high in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
-                pairs += [(low + a, low + b) for a, b in spanning(similar(sets[low:high], sets[low:high], percent), 0)]
+                pairs += [(low + a, low + b) for a, b in spanning(near(value[low:high], value[low:high]), 0)]
         found = ids[np.array(pairs, np.int64).reshape(-1, 2)]
         return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
 
-    return tiled.join(texts, "id").groupBy("unit", "large", "i", "j").applyInArrow(compare, "a long, b long")
+    return tiled.join(values, "id").groupBy("unit", "large", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text", words: int = 2, percent: int = 80) -> DataFrame:
@@ -206,23 +214,20 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text",
     meetings = banded.groupBy("id").agg(F.sum("size").alias("meetings"))
     centres = banded.join(meetings, "id").groupBy("band").agg(F.max_by("id", F.struct("meetings", "id")).alias("centre"))
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose sketches agree well enough."""
-        sketch = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-        close = different_bits(F.col("sketch_a"), F.col("sketch_b")) <= most_different_bits(percent / 100)
-        return stored(pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(close).select("a", "b"), "likely-pairs")
-
-    # Everything in a band is compared with its centre. Only what that leaves apart, mostly chance meetings, is then compared with the rest of the band.
-    links = likely(banded.join(centres, "band").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
+    # Everything in a band is compared with its centre. Only bands that this leaves in parts, most of them chance meetings, are then compared whole.
+    allowed = most_different_bits(percent / 100)
+    pairs = banded.join(centres, "band").where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    sketch = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    links = stored(pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(different_bits(F.col("sketch_a"), F.col("sketch_b")) <= allowed).select("a", "b"), "likely-pairs")
     roots = components(links)
     placed = banded.join(roots, banded["id"] == roots["node"], "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    largest = placed.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    placed = stored(placed.join(largest.select("band", "largest"), "band"), "placed")
-    apart = placed.where("root != largest").select("band", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    crossing = placed.join(apart, "band").where("root != other_root").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    candidates = components(links.union(likely(crossing)))
-    members = stored(candidates.select(F.col("node").alias("id"), F.col("root").alias("candidates")).union(candidates.select("root", "root").distinct()), "candidates")
-    roots = components(exact_links(members, texts, words, percent))
+    apart = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    unsettled = stored(placed.join(apart, "band", "left_semi").select("id", F.col("band").alias("group")), "unsettled")
+    near = lambda a, b: np.concatenate([np.bitwise_count(part[:, None] ^ b).sum(axis=2, dtype=np.int32) for part in np.array_split(a, 1 + len(a) // 64)]) <= allowed
+    candidates = components(links.union(tiled_links(unsettled, sketches.select("id", F.col("sketch").alias("value")), bitmaps, near)))
+    members = stored(candidates.select(F.col("node").alias("id"), F.col("root").alias("group")).union(candidates.select("root", "root").distinct()), "candidates")
+    sets_of = lambda texts: [shingles(text.as_py(), words) for text in texts]
+    roots = components(tiled_links(members, texts.select("id", F.col("text").alias("value")), sets_of, lambda a, b: similar(a, b, percent)))
     named = sets.join(roots, sets["first"] == roots["node"], "left").select("digest", F.coalesce("root", "first").alias("component"))
     return own.join(named, "digest", "left").select("id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 

@@ -13,7 +13,8 @@ document holds costs one row for a block and not one for a document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -22,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.common import read_documents, stored, tokenizer_file
-from huddle.llm.tokenizing import byte_encoder, load_tokenizer
+from huddle.llm.tokenizing import load_tokenizer
 
 #: Bytes of text in a block at least, unless its part of the table ends before; bounds a task's memory.
 BLOCK_BYTES = 6_000_000
+#: How byte-level tokenizers cut a text before they merge bytes.
+STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer texts are left to the tokenizer's own library, as the faster one may give up on endless runs of white space.
+LONGEST = 500_000
 BLOCK_SCHEMA = (
     "block long, ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>, "
     "held array<long>, which binary, times binary, pairs array<long>, documents array<long>"
@@ -64,13 +69,30 @@ def byte_letters() -> dict[str, int]:
 
 
 @cache
-def byte_vocabulary(path: str) -> Vocabulary:
-    """The tokens of a byte-level tokenizer file; it is kept from task to task."""
-    letters, words = byte_letters(), load_tokenizer(path).get_vocab()
+def byte_encoder(path: str) -> tuple[Callable[[str], list[int]], Vocabulary]:
+    """A function that gives a text's ids by a byte-level tokenizer file, and its vocabulary; both are kept from task to task.
+
+    Strings of special tokens inside a text are plain text. Where ids follow the
+    order of merges, as they do in most such files, a faster library with equal
+    results does the work.
+    """
+    letters, tokenizer = byte_letters(), load_tokenizer(path)
+    tokenizer.encode_special_tokens = True
+    words = tokenizer.get_vocab()
     tokens = [b""] * (1 + max(words.values()))
     for word, i in words.items():
         tokens[i] = bytes(letters[c] for c in word) if all(c in letters for c in word) else word.encode()
-    return Vocabulary(tokens)
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    merged = [words["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in parts["model"]["merges"]]
+    cut = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or merged != list(range(256, 256 + len(merged))):
+        return whole, Vocabulary(tokens)
+    import tiktoken
+
+    fast = tiktoken.Encoding("merges", pat_str=STRETCHES, mergeable_ranks={t: i for i, t in enumerate(tokens[: 256 + len(merged)])}, special_tokens={})
+    return lambda text: whole(text) if len(text) > LONGEST else fast.encode_ordinary(text), Vocabulary(tokens)
 
 
 @cache
@@ -112,12 +134,12 @@ class Block:
     def add(self, id: int | None, text: str | None, encode, vocabulary: Vocabulary, model, pieces: Vocabulary) -> None:
         whole = (" " + (text or "")).encode()
         self.bytes += len(whole)
-        a = np.frombuffer(encode(" " + text), "<u4").astype(np.int64) if text else []
-        b = np.array(model.encode(text), np.int64) if text else []
-        spelt = lambda ids, known: b"".join(map(known.tokens.__getitem__, ids.tolist()))
+        a, b = (encode(" " + text), model.encode(text)) if text else ([], [])
+        spelt = lambda ids, known: b"".join([known.tokens[i] for i in ids])
         if not text or spelt(a, vocabulary) != whole or spelt(b, pieces) != whole:
             self.rows.append((id, 0, 0, 0, 0, "", 0))
             return
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
         group_a, group_b, link_a, link_b = align(vocabulary.lengths[a], pieces.lengths[b])
         pairs, times = np.unique(a[link_a] << 32 | b[link_b], return_counts=True)
         digest = hashlib.sha256(written_groups(a, b, group_a, group_b)).hexdigest()
@@ -140,7 +162,7 @@ def aligned_blocks(documents: DataFrame, tokenizer: str, pieces: str) -> DataFra
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tools = byte_encoder(tokenizer), byte_vocabulary(tokenizer), *piece_model(pieces)
+        tools = *byte_encoder(tokenizer), *piece_model(pieces)
         block = Block(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for id, text in zip(batch["id"].to_pylist(), batch["text"]):

@@ -92,18 +92,3 @@ def token_counter(path: str) -> Callable[[str], int]:
         return known[first] + sum(map(known.__getitem__, map(" ".__add__, rest)))
 
     return count
-
-
-@cache
-def byte_encoder(path: str) -> Callable[[str], bytes]:
-    """Like ``token_counter``, but gives a text's ids as bytes. Strings of special tokens inside a text are plain text."""
-    known = StretchCache(path, id_bytes, lower=False)
-    known.tokenizer.encode_special_tokens = True
-
-    def encode(text: str) -> bytes:
-        if JOINED_BLANK.search(text):
-            return id_bytes(known.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = text.split(" ")
-        return known[first] + b"".join(map(known.__getitem__, map(" ".__add__, rest)))
-
-    return encode
