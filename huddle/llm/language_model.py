@@ -4,7 +4,8 @@ A word's probability mixes its maximum-likelihood estimate after the word
 before it with its smoothed overall frequency. How much the first counts for
 depends on how often the context was seen: contexts fall into buckets by
 frequency, and expectation-maximisation finds each bucket's weight on counts
-from which the word that is being predicted has been deleted. Rounded estimates
+from which the word that is being predicted has been deleted. After a word that
+was never seen, only the overall frequency counts. Rounded estimates
 serve to fit the weights; texts are scored in a second pass, from exact counts.
 
 No table of n-grams is broadcast. Documents are packed into blocks of numbered
@@ -170,6 +171,12 @@ def fit_weights(histogram: np.ndarray, rounds: int = 200) -> np.ndarray:
     return weights
 
 
+def probability(pair: np.ndarray, context: np.ndarray, count: np.ndarray, size: int, weights: np.ndarray) -> np.ndarray:
+    """Each token's probability after the one before: how often both, the one before and the token itself occur, among ``size`` smoothed tokens."""
+    weight = np.where(context > 0, weights[buckets(context)], 0)
+    return weight * pair / np.maximum(context, 1) + (1 - weight) * (count + 1) / size
+
+
 def score_texts(documents: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10-probabilities of all texts under a model of those where ``training`` holds.
 
@@ -198,6 +205,7 @@ def score_texts(documents: DataFrame, training: Column, id: str = "doc_id", text
     def delete(block: pa.Table, answers: pa.Table) -> pa.Table:
         own, count, context, pair = looked_up(block, answers)
         t = own.training
+        t &= context > 1  # A context that deletion leaves empty says nothing about how far to trust the others.
         deleted = np.bincount(cells(pair[t] - 1, context[t] - 1, count[t] / (tokens + words)), minlength=1)
         used = np.flatnonzero(deleted)
         return pa.table({"cell": pa.array(used, pa.int64()), "n": pa.array(deleted[used], pa.int64())})
@@ -210,12 +218,11 @@ def score_texts(documents: DataFrame, training: Column, id: str = "doc_id", text
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         own, count, context, pair = looked_up(block, answers)
-        frequency, weight = (count + 1) / (tokens + words + 1), weights[buckets(context)]
-        mixed = weight * pair / np.maximum(context, 1) + (1 - weight) * frequency
+        size = tokens + words + 1
         sums = lambda values: pa.array(np.add.reduceat(values, own.starts))
         return pa.table({
             "id": pa.array(own.ids, pa.int64()), "training": block["training"].combine_chunks().flatten(), "n_tokens": pa.array(own.lengths),
-            "n_known": sums((count > 0).astype(np.int64)), "base_score": sums(np.log10(frequency)), "score": sums(np.log10(mixed)),
+            "n_known": sums((count > 0).astype(np.int64)), "base_score": sums(np.log10((count + 1) / size)), "score": sums(np.log10(probability(pair, context, count, size, weights))),
         })
 
     scored = both.applyInArrow(score, "id long, training boolean, n_tokens long, n_known long, base_score double, score double")

@@ -147,8 +147,7 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[in
             plan.append((lengths[np.sort(inside)[::-1]].tolist(), most))
     if left.any():
         plan += best_fit(lengths[left > 0], left[left > 0], capacity)
-    # Patterns gain nothing where pieces are so short or so few that best fit alone does as well.
-    return min(plan, best_fit(lengths, counts, capacity), key=lambda plan: sum(n for _, n in plan))
+    return plan
 
 
 def placed(plan: list[tuple[list[int], int]], length: Column, rank: Column, spark: SparkSession) -> Column:

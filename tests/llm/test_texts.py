@@ -196,14 +196,23 @@ def test_scores_are_exact(documents, texts):
     total = words.total()
     seen = lambda text: np.array([(pairs[p], words[p[0]], words[p[1]]) for p in text]).T
     pair, context, count = seen([p for text in learned for p in text])
+    pair, context, count = (x[context > 1] for x in (pair, context, count))
     cells = language_model.cells(pair - 1, context - 1, count / (total + len(words)))
     weights = language_model.fit_weights(np.bincount(cells, minlength=language_model.BUCKETS * language_model.CELLS).reshape(language_model.BUCKETS, -1)).ravel()
     for text, score in zip(texts, found["score"], strict=True):
         pair, context, count = seen(itertools.pairwise(cut(text)))
-        weight = weights[np.log2(np.maximum(context, 1)).astype(int)]
+        weight = np.where(context > 0, weights[np.log2(np.maximum(context, 1)).astype(int)], 0)
         assert np.isclose(score, np.log10(weight * pair / np.maximum(context, 1) + (1 - weight) * (count + 1) / (total + len(words) + 1)).sum(), rtol=1e-9)
 
 
+def test_probabilities_add_up_to_one():
+    # Over all known words and one unknown word, after a context that was seen and after one that never was.
+    weights, count = np.linspace(0.1, 0.9, language_model.BUCKETS), np.array([50, 30, 19, 1, 0])
+    for pair in ([5, 3, 0, 1, 0], [0, 1, 0, 0, 0], [0, 0, 0, 0, 0]):
+        context = np.full(5, sum(pair))
+        assert np.isclose(language_model.probability(np.array(pair), context, count, count.sum() + 4 + 1, weights).sum(), 1)
+
+
 def test_counts_add_up_beyond_32_bits():
     keys, counts = (language_model.planes(np.array(x, t)) for x, t in (([5, 5 + 2**40], np.uint64), ([3 * 10**9, 1], np.uint32)))
     asked = pa.table({"range": [0, 0], "order": [2, 2], "block": [0, 1], "keys": [keys] * 2, "counts": [counts] * 2, "size": [2, 2]})
