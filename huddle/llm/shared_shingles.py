@@ -144,16 +144,14 @@ def similar(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> n
 
 
 def spanning(near: np.ndarray, start: int) -> list[tuple[int, int]]:
-    """Links that join what a matrix of neighbours joins, without rings. Columns are numbered from ``start``; 0 if they are the rows themselves."""
-    group, found = np.arange(start + near.shape[1]), []
+    """What a matrix of neighbours joins, each linked to the first of its group. Columns are numbered from ``start``; 0 if they are the rows themselves."""
+    group = np.arange(start + near.shape[1])
     for i in np.flatnonzero(near.any(axis=1)):
-        others = start + np.flatnonzero(near[i])
-        joined, first = np.unique(group[others], return_index=True)
-        new = joined != group[i]
-        if new.any():
-            found += [(i, j) for j in others[first[new]].tolist()]
-            group[np.isin(group, joined[new])] = group[i]
-    return found
+        joined = np.unique(np.append(group[start + np.flatnonzero(near[i])], group[i]))
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    moved = np.flatnonzero(group != np.arange(len(group)))
+    return list(zip(moved.tolist(), group[moved].tolist()))
 
 
 def tiled_links(members: DataFrame, values: DataFrame, prepare: Callable[[pa.Array], Sequence], near: Callable[[Sequence, Sequence], np.ndarray]) -> DataFrame:
@@ -214,15 +212,15 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text",
     meetings = banded.groupBy("id").agg(F.sum("size").alias("meetings"))
     centres = banded.join(meetings, "id").groupBy("band").agg(F.max_by("id", F.struct("meetings", "id")).alias("centre"))
 
-    # Everything in a band is compared with its centre. Only bands that this leaves in parts, most of them chance meetings, are then compared whole.
+    # Everything in a band is compared with its centre. Only bands that hold something else, most of them chance meetings, are then compared whole.
     allowed = most_different_bits(percent / 100)
-    pairs = banded.join(centres, "band").where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    centred = stored(banded.join(centres, "band").select("band", "centre", "id"), "centred")
     sketch = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    links = stored(pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(different_bits(F.col("sketch_a"), F.col("sketch_b")) <= allowed).select("a", "b"), "likely-pairs")
-    roots = components(links)
-    placed = banded.join(roots, banded["id"] == roots["node"], "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    unsettled = stored(placed.join(apart, "band", "left_semi").select("id", F.col("band").alias("group")), "unsettled")
+    pairs = centred.where("id != centre").select("centre", "id").distinct().join(sketch("id"), "id").join(sketch("centre"), "centre")
+    pairs = stored(pairs.select("centre", "id", (different_bits(F.col("sketch_centre"), F.col("sketch_id")) <= allowed).alias("close")), "centre-pairs")
+    mixed = centred.join(pairs.where("NOT close"), ["centre", "id"], "left_semi").select("band").distinct()
+    unsettled = stored(centred.join(mixed, "band", "left_semi").select("id", F.col("band").alias("group")), "unsettled")
+    links = pairs.where("close").select(F.col("centre").alias("a"), F.col("id").alias("b"))
     near = lambda a, b: np.concatenate([np.bitwise_count(part[:, None] ^ b).sum(axis=2, dtype=np.int32) for part in np.array_split(a, 1 + len(a) // 64)]) <= allowed
     candidates = components(links.union(tiled_links(unsettled, sketches.select("id", F.col("sketch").alias("value")), bitmaps, near)))
     members = stored(candidates.select(F.col("node").alias("id"), F.col("root").alias("group")).union(candidates.select("root", "root").distinct()), "candidates")
