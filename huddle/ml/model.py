@@ -1,8 +1,8 @@
 """Model pipelines, fitting with season splits, scoring and the model registry.
 
 A fitted model is one Spark ``PipelineModel``: a SQL step that fills null
-features with 0, an assembler that fixes the feature order, a scaler fitted on
-training rows, principal components and the learner. The feature list lives
+features with 0, an assembler that fixes the feature order, standardisation and
+principal components fitted on training rows, and the learner. The feature list lives
 inside the saved pipeline, so a loaded model needs no side file.
 
 Saved models are registered in a small table (id, time, path, task, metrics);
@@ -19,13 +19,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from huddle.ml.moments import Components, Moments, PrincipalComponents, moments_by_season
 from huddle.ml.splits import SPLITS, SeasonSplits
 from huddle.session import checkpointed
 
@@ -41,16 +42,19 @@ def fill_step(features: list[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
-def feature_stages(features: list[str], k: int | None) -> list:
-    """Null fill, assembly, standardisation and (when ``k``) principal components."""
-    stages = [
-        fill_step(features),
-        VectorAssembler(inputCols=[FILLED_PREFIX + c for c in features], outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="scaled_features", withMean=True, withStd=True),
-    ]
-    if k:
-        stages.append(PCA(k=k, inputCol="scaled_features", outputCol="components"))
-    return stages
+def season_moments(rows: DataFrame, features: list[str]) -> dict[int, Moments]:
+    """Moments of the filled features by season, from which components of any set of seasons follow."""
+    return moments_by_season(fill_step(features).transform(rows), [FILLED_PREFIX + c for c in features], F.col("season"))
+
+
+def feature_stages(features: list[str], k: int | None, moments: Moments | None = None) -> list:
+    """Null fill, assembly, and standardised features or (when ``k``) their principal components, from ``moments`` of the training rows if given."""
+    columns = [FILLED_PREFIX + c for c in features]
+    stages = [fill_step(features), VectorAssembler(inputCols=columns, outputCol="raw_features")]
+    if not k:
+        return [*stages, StandardScaler(inputCol="raw_features", outputCol="scaled_features", withMean=True, withStd=True)]
+    k = min(k, len(features))
+    return [*stages, PrincipalComponents(columns, k, moments), VectorAssembler(inputCols=[f"component_{i + 1}" for i in range(k)], outputCol="components")]
 
 
 def learner(kind: str, label: str, features_col: str, **params):
@@ -69,8 +73,8 @@ def learner(kind: str, label: str, features_col: str, **params):
     raise ValueError(f"unknown learner {kind}")
 
 
-def build_pipeline(features: list[str], kind: str = "gbt", label: str = "win", k: int | None = 15, **params) -> Pipeline:
-    stages = feature_stages(features, k)
+def build_pipeline(features: list[str], kind: str = "gbt", label: str = "win", k: int | None = 15, moments: Moments | None = None, **params) -> Pipeline:
+    stages = feature_stages(features, k, moments)
     col = "components" if k else "scaled_features"
     if kind == "mlp":
         params.setdefault("layers", [k or len(features), 200, 100, 2])
@@ -89,11 +93,9 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*keep, (F.col("win_probability") > 0.5).cast("int").alias("predicted_win"), "win_probability")
 
 
-def pca_model(model: PipelineModel):
-    for s in model.stages:
-        if s.__class__.__name__ == "PCAModel":
-            return s
-    return None
+def fitted_components(model: PipelineModel) -> Components | None:
+    """The principal components of a pipeline fitted in this process, or None if it has none."""
+    return next((s.components for s in model.stages if hasattr(s, "components")), None)
 
 
 def pipeline_features(model: PipelineModel) -> list[str]:
@@ -110,15 +112,8 @@ def component_loadings(spark: SparkSession, model: PipelineModel, features: list
     Each component is oriented so that its largest absolute loading is positive.
     The matrix is features x k, a size fixed by the model, not by the data.
     """
-    pca = pca_model(model)
-    pc = pca.pc.toArray()
-    ratios = list(pca.explainedVariance.toArray())
-    rows = []
-    for j in range(pc.shape[1]):
-        col = pc[:, j]
-        sign = 1.0 if col[abs(col).argmax()] >= 0 else -1.0
-        for i, f in enumerate(features):
-            rows.append((j + 1, f, float(sign * col[i]), float(ratios[j])))
+    found = fitted_components(model)
+    rows = [(j + 1, f, float(x), float(share)) for j, share in enumerate(found.shares) for f, x in zip(features, found.loadings[:, j])]
     schema = "component int, feature string, loading double, variance_ratio double"
     return spark.createDataFrame(rows, schema)
 

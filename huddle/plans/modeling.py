@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from huddle.ml import model as M
 from huddle.ml.importance import permutation_importance
+from huddle.ml.moments import merged
 from huddle.ml.splits import expanding_folds, splits_for
 from huddle.operators.dataset import FEATURE_COLUMNS
 from huddle.operators.drift import season_drift
@@ -127,7 +128,7 @@ def _write_run(spark: SparkSession, fitted, features: list[str], metrics: dict,
     run_dir = work_dir(spark, "runs", task, run_stamp())
     record = json.dumps(metrics, default=float)
     spark.createDataFrame([(record,)], "record string").write.mode("overwrite").text(f"{run_dir}/metrics")
-    if M.pca_model(fitted) is not None:
+    if M.fitted_components(fitted) is not None:
         M.component_loadings(spark, fitted, features).write.mode("overwrite").parquet(f"{run_dir}/components")
     spark.createDataFrame(list(enumerate(features)), "position int, feature string").write.mode("overwrite").parquet(
         f"{run_dir}/features"
@@ -143,13 +144,12 @@ def train_classifier(spark: SparkSession, table: DataFrame, source: str, k: int
     """Fit, evaluate, save and register the win classifier; return (model, scored, metric rows)."""
     s = splits_for(table)
     fitted, scored, rows = M.fit_classifier(table, FEATURE_COLUMNS, s, "gbt", k)
-    pca = M.pca_model(fitted)
     metrics = {
         "task": CLASSIFIER_TASK,
         "source": source,
         "settings": _settings("gbt", k),
         "splits": s.as_dict(),
-        "explained_variance": float(sum(pca.explainedVariance.toArray())),
+        "explained_variance": float(M.fitted_components(fitted).shares.sum()),
         "n_features": len(FEATURE_COLUMNS),
         **{f"{r[0]}_accuracy": r[2] for r in rows},
         **{f"{r[0]}_roc_auc": r[3] for r in rows},
@@ -320,7 +320,7 @@ def pca_component_sweep(
     train, val = s.rows(table, "train"), s.rows(table, "validation")
     kmax = max(ks)
     prep = Pipeline(stages=M.feature_stages(FEATURE_COLUMNS, kmax)).fit(train)
-    ratios = M.pca_model(prep).explainedVariance.toArray()
+    ratios = M.fitted_components(prep).shares
     tr = checkpointed(prep.transform(train).select("win", "components"))
     va = checkpointed(prep.transform(val).select("win", "components"))
     def one(k: int):
@@ -457,9 +457,10 @@ def random_search_cv(
     table = model_table(spark, base_dir)
     s = splits_for(table)
     folds = expanding_folds(s.train, n_folds)
+    moments = M.season_moments(table, FEATURE_COLUMNS)
     prepared = []
     for tr, va in folds:
-        prep = Pipeline(stages=M.feature_stages(FEATURE_COLUMNS, 15)).fit(table.where(F.col("season").isin(tr)))
+        prep = Pipeline(stages=M.feature_stages(FEATURE_COLUMNS, 15, merged(moments[x] for x in tr))).fit(table.where(F.col("season").isin(tr)))
         tr_df = checkpointed(prep.transform(table.where(F.col("season").isin(tr))).select("win", "components"))
         va_df = checkpointed(prep.transform(table.where(F.col("season").isin(va))).select("win", "components"))
         prepared.append((tr_df, va_df))
