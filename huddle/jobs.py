@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huddle.plans import answers, checks, clusters, features, forecasts, ingest, modeling, team_games
+from huddle.plans import answers, checks, clusters, features, forecasts, ingest, modeling, team_games, validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,6 +81,9 @@ def catalogue() -> dict[str, Job]:
         "matchup_answers": clusters.matchup_answers,
         "upcoming_matchups": forecasts.upcoming_matchups,
         "forecast_calibration": forecasts.forecast_calibration,
+        "forecast_reasons": forecasts.forecast_reasons,
+        "validation_report": validation.validation_report,
+        "clustered_classifier": clusters.clustered_classifier,
         "feature_drift": modeling.feature_drift,
         "feature_importance": modeling.feature_importance,
         "schedule_adjusted_ratings": checks.schedule_adjusted_ratings,

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.ml import model as M
 from huddle.ml.splits import splits_for
 from huddle.operators import answers
+from huddle.operators.dataset import FEATURE_COLUMNS
 from huddle.operators.rollup import DEFENCE_COLUMNS, KEYS, OFFENCE_COLUMNS
-from huddle.plans.modeling import classifier_for, model_table
+from huddle.plans.modeling import classifier_for, data_version, model_table, record_run
 from huddle.sources.tables import read_requests, read_teams
 
+CLUSTERED_TASK = "clustered_win_classifier"
 STYLE_MEASURES = [*OFFENCE_COLUMNS, *DEFENCE_COLUMNS]
 CONTEXT_FEATURES = [
     "team_is_home", "week", "opp_composite_strength", "opp_win_pct_to_date", "opp_strength_ranking", "momentum_score",
@@ -52,6 +54,55 @@ def game_context_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> Dat
     return fitted.transform(filled).select(*KEYS, F.col("cluster").cast("int").alias("cluster"))
 
 
+CLUSTER_METRICS = "split string, n_rows bigint, accuracy double, roc_auc double, roc_auc_without double"
+
+
+def cluster_stages(train: DataFrame, styles: int = 6, contexts: int = 4) -> tuple[list, list[str]]:
+    """Pipeline stages that add a 0/1 feature for each style of teams and each game context, and the names of these features.
+
+    Both are learned from ``train``. The stages hold every team's style, so a
+    saved model needs no table beside it; teams without training rows have none.
+    """
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in STYLE_MEASURES]
+    per_team = train.where("team IS NOT NULL").groupBy("team").agg(*[F.avg(f).alias(c) for f, c in zip(filled, STYLE_MEASURES)])
+    members = kmeans_clusters(per_team, STYLE_MEASURES, styles)[1].groupBy("cluster").agg(F.sort_array(F.collect_list("team")).alias("teams")).collect()
+    quoted = lambda team: "'" + team.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    style = {f"style_{r['cluster']}": f"coalesce(team IN ({', '.join(map(quoted, r['teams']))}), false)" for r in members}
+    context = {f"context_{i}": f"_context = {i}" for i in range(contexts)}
+    inputs = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0) AS `_x_{c}`" for c in CONTEXT_FEATURES)
+    flags = ", ".join(f"CAST({rule} AS DOUBLE) AS {name}" for name, rule in (style | context).items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"_x_{c}" for c in CONTEXT_FEATURES], outputCol="_context_raw"),
+        StandardScaler(inputCol="_context_raw", outputCol="_context_z", withMean=True, withStd=True),
+        KMeans(featuresCol="_context_z", predictionCol="_context", k=contexts, seed=42, maxIter=500, tol=0.0),
+        SQLTransformer(statement=f"SELECT *, {flags} FROM __THIS__"),
+    ], [*style, *context]
+
+
+def clustered_classifier(spark: SparkSession, base_dir: str, k: int = 17, c: float = 1.0) -> DataFrame:
+    """The logistic win classifier with playing-style and game-context clusters as features, and its ROC-AUC without them, per split.
+
+    The model with clusters is saved and registered, and its settings, metrics
+    and components are recorded.
+    """
+    table = model_table(spark, base_dir)
+    splits = splits_for(table)
+    train = splits.rows(table, "train")
+    penalty = {"regParam": 1.0 / (c * max(train.count(), 1)), "elasticNetParam": 0.0, "standardization": False}
+    added, names = cluster_stages(train)
+    features = [*FEATURE_COLUMNS, *names]
+    fitted = Pipeline(stages=[*added, *M.build_pipeline(features, "logistic", "win", k, **penalty).getStages()]).fit(train)
+    rows = M.evaluate_classifier(M.score(fitted, table), splits)
+    without = {split: auc for split, _, _, auc in M.fit_classifier(table, FEATURE_COLUMNS, splits, "logistic", k, **penalty)[2]}
+    metrics = {
+        "task": CLUSTERED_TASK, "settings": {"learner": "logistic", "components": k, "C": c, "clusters": names}, "splits": splits.as_dict(),
+        "explained_variance": float(M.fitted_components(fitted).shares.sum()), **{f"{r[0]}_accuracy": r[2] for r in rows}, **{f"{r[0]}_roc_auc": r[3] for r in rows},
+    }
+    record_run(spark, fitted, features, metrics, CLUSTERED_TASK, data_version(table))
+    return spark.createDataFrame([(*r, without[r[0]]) for r in rows], CLUSTER_METRICS)
+
+
 MATCHUP_SCHEMA = (
     "request_id bigint, team_a_code string, team_b_code string, team_a_name string, team_b_name string, "
     "team_a_win_probability double, team_b_win_probability double, confidence int, "

@@ -136,6 +136,12 @@ def _write_run(spark: SparkSession, fitted, features: list[str], metrics: dict,
     return run_dir
 
 
+def record_run(spark: SparkSession, fitted: PipelineModel, features: list[str], metrics: dict, task: str, source: str) -> None:
+    """Save and register a fitted model, and write its record."""
+    M.save_model(spark, fitted, _models_dir(spark), task, metrics, source)
+    _write_run(spark, fitted, features, metrics, task)
+
+
 def _settings(kind: str, k: int | None) -> dict:
     return {"learner": kind, "components": k, **(M.BOOSTED if kind.startswith("gbt") else {})}
 
@@ -162,8 +168,7 @@ def train_classifier(spark: SparkSession, table: DataFrame, source: str, k: int
     if None not in auc.values():
         metrics["gap_train_val_auc"] = auc["train"] - auc["validation"]
         metrics["gap_val_test_auc"] = auc["validation"] - auc["test"]
-    M.save_model(spark, fitted, _models_dir(spark), CLASSIFIER_TASK, metrics, source)
-    _write_run(spark, fitted, FEATURE_COLUMNS, metrics, CLASSIFIER_TASK)
+    record_run(spark, fitted, FEATURE_COLUMNS, metrics, CLASSIFIER_TASK, source)
     return fitted, scored, rows
 
 
