@@ -27,6 +27,8 @@ from huddle.llm.tokenizing import load_tokenizer
 
 #: Bytes of text in a block at least, unless its part of the table ends before; bounds a task's memory.
 BLOCK_BYTES = 6_000_000
+#: Texts that go through one tokenizer before they go through the other: the tables of both don't fit in a processor's cache.
+TOGETHER = 64
 #: How byte-level tokenizers cut a text before they merge bytes.
 STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer texts are left to the tokenizer's own library, as the faster one may give up on endless runs of white space.
@@ -110,16 +112,17 @@ def written_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: n
     side = np.concatenate([2 * group_a, 2 * group_b + 1])
     order = np.argsort(side, kind="stable")
     ids, side = np.concatenate([a, b])[order], side[order]
-    letters = np.zeros((len(ids), 11), np.uint8)
-    letters[:, :10] = decimals(1 << int(ids.max()).bit_length())[ids]
-    letters[:, 10] = np.where(np.append(side[1:] == side[:-1], True), ord(","), np.where(side % 2 == 0, ord("|"), ord(";")))
-    return letters[letters != 0].tobytes()[:-1]
+    letters = decimals(1 << int(ids.max()).bit_length())[ids]
+    ends = np.flatnonzero(side[1:] != side[:-1])
+    letters[ends, -1] = np.where(side[ends] & 1, ord(";"), ord("|"))
+    return letters.tobytes().translate(None, b"\0")[:-1]
 
 
 @cache
 def decimals(size: int) -> np.ndarray:
-    """The digits of 0 to ``size`` - 1, a row of ten bytes each, filled with zero bytes."""
-    return np.arange(size).astype("S10").view(np.uint8).reshape(size, 10)
+    """The digits of 0 to ``size`` - 1 and a comma, one row each, filled with zero bytes."""
+    digits = len(str(size - 1))
+    return np.column_stack([np.arange(size).astype(f"S{digits}").view(np.uint8).reshape(size, digits), np.full(size, ord(","), np.uint8)])
 
 
 class Block:
@@ -131,15 +134,15 @@ class Block:
         self.pairs: list[np.ndarray] = [np.zeros(0, np.int64)]
         self.times: list[np.ndarray] = [np.zeros(0, np.int64)]
 
-    def add(self, id: int | None, text: str | None, encode, vocabulary: Vocabulary, model, pieces: Vocabulary) -> None:
+    def add(self, id: int | None, text: str | None, a: list[int], b: list[int], vocabulary: Vocabulary, pieces: Vocabulary) -> None:
         whole = (" " + (text or "")).encode()
         self.bytes += len(whole)
-        a, b = (encode(" " + text), model.encode(text)) if text else ([], [])
-        spelt = lambda ids, known: b"".join([known.tokens[i] for i in ids])
-        if not text or spelt(a, vocabulary) != whole or spelt(b, pieces) != whole:
+        a = np.array(a, np.int64)
+        # Byte-level tokens never change a text; they could only leave something out. Pieces may write another text.
+        if not text or vocabulary.lengths[a].sum() != len(whole) or b"".join(map(pieces.tokens.__getitem__, b)) != whole:
             self.rows.append((id, 0, 0, 0, 0, "", 0))
             return
-        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        b = np.array(b, np.int64)
         group_a, group_b, link_a, link_b = align(vocabulary.lengths[a], pieces.lengths[b])
         pairs, times = np.unique(a[link_a] << 32 | b[link_b], return_counts=True)
         digest = hashlib.sha256(written_groups(a, b, group_a, group_b)).hexdigest()
@@ -162,14 +165,18 @@ def aligned_blocks(documents: DataFrame, tokenizer: str, pieces: str) -> DataFra
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tools = *byte_encoder(tokenizer), *piece_model(pieces)
+        (encode, vocabulary), (model, piece_vocabulary) = byte_encoder(tokenizer), piece_model(pieces)
         block = Block(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                block.add(id, text.as_py(), *tools)
-                if block.bytes >= BLOCK_BYTES:
-                    yield block.row()
-                    block = Block(block.number + 1)
+            for part in (batch.slice(low, TOGETHER) for low in range(0, len(batch), TOGETHER)):
+                texts = part["text"].to_pylist()
+                a = [encode(" " + text) if text else [] for text in texts]
+                b = [model.encode(text) if text else [] for text in texts]
+                for row in zip(part["id"].to_pylist(), texts, a, b):
+                    block.add(*row, vocabulary, piece_vocabulary)
+                    if block.bytes >= BLOCK_BYTES:
+                        yield block.row()
+                        block = Block(block.number + 1)
         if block.rows:
             yield block.row()
 
