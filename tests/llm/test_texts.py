@@ -295,6 +295,21 @@ def test_rare_and_long_credentials(spark):
     assert not credentials.spans("see " + "Z9-" * 50, formats)
 
 
+def test_ordinary_text_is_no_credential(spark):
+    # All keys are made up for the test, as is the code that assigns ordinary words to names like token.
+    pick = random.Random(8)
+    keys = lambda characters, n, length: ["".join(pick.choices(characters, k=length)) for _ in range(n)]
+    alphanumeric = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = ["os.environ", "your-api-key-here", "settings/prod/database-url-2", "getTokenFromRequest", "config.secrets.main", "placeholder", "next_page_token_2"]
+    prose = ["The annual report for the year describes how the committee made its decisions about water, trade and public health.", "Every project has a list of settings, and most of them are read from the environment when the server starts."]
+    told = [f"token = '{v}'" for v in keys("0123456789abcdef", 150, 40) + keys(alphanumeric, 120, 32) + keys(alphanumeric, 60, 20) + words]
+    formats = credentials.learn_formats(spark.createDataFrame([(t,) for t in told + prose * 50], "text string"))
+    clean = "annual-report-for-the-year-2024 backup-2024-01-15T10-30-00Z 123e4567-e89b-12d3-a456-426614174000 src/main/java/org/example/ServerSettings2 internationalisation 2024-01-15T10-30-00 1234567890123456789012 next_page_token_3 XMLHttpRequestFactory2 /usr/local/lib/python3/site-packages/numpy"
+    assert [clean[a:b] for a, _, b in credentials.spans(clean, formats)] == []
+    for fresh in (keys("0123456789abcdef", 200, 40), keys(alphanumeric, 200, 32), keys(alphanumeric, 200, 20)):
+        assert sum(credentials.spans(f"see {key} here", formats)[:1] != [] for key in fresh) >= 190
+
+
 def test_licences(spark, documents, nothing):
     rows = ["Intro.\nRELEASED under the *MIT* License!\nmore", "All rights reserved.", "the license of the river", None, "", "This work is now licensed under the GNU General Public License, version 3.\n" * 2]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("id").collect()
