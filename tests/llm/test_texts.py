@@ -1,5 +1,6 @@
 """Operations on texts against plain versions of themselves, with odd rows. All texts and credentials are made up for the tests."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -168,12 +169,22 @@ def test_benchmark_matches(spark, documents, texts, nothing):
                     if tuple(words[i : i + size]) in windows:
                         hit |= set(range(i, i + size))
                         matched.add("" if item is None else str(item))
-            assert (row["n_words"], row["s"]["n_hit"], row["s"]["n_items"]) == (len(words), len(hit), len(matched)), text
-    assert decontamination.drop_contaminated(documents, table).columns == [c for c in documents.columns if c != "found"]
+            digest = hashlib.sha256(",".join(sorted(matched)).encode()).hexdigest()
+            assert (row["n_words"], *row["s"]) == (len(words), len(hit), len(matched), digest), text
+    assert decontamination.drop_contaminated(documents, table).columns == documents.columns
     assert decontamination.find_matches(documents, table.limit(0)).where(F.size("found.matches") > 0).count() == 0
     assert decontamination.find_matches(nothing, table).count() == 0
 
 
+def test_passage_that_many_items_and_documents_share(spark):
+    passage = " ".join(f"w{i}" for i in range(16))
+    items = spark.range(1000).select(F.col("id").alias("item_id"), F.concat(F.lit(f"{passage} own"), "id").alias("text"))
+    documents = spark.range(400).coalesce(1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("before"), F.when(F.col("id") != 7, passage), F.lit("after")).alias("text"))
+    found = decontamination.find_matches(documents, items).select("doc_id", "found.n_words", decontamination.summary(F.col("found.matches")).alias("s"))
+    assert {(r["n_words"], r["s"]["n_hit"], r["s"]["n_items"]) for r in found.where("doc_id != 7").collect()} == {(18, 16, 1000)}
+    assert found.where("s.n_hit = 0").count() == 1
+
+
 def test_language_model(documents, texts, nothing):
     training = F.col("doc_id") % 4 != 0
     found = language_model.score_texts(documents, training).orderBy("id").toPandas()
