@@ -36,7 +36,7 @@ def rejected_matchup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = momentum(team_game_inputs(spark, base_dir).labelled)
+    rows = momentum(team_game_inputs(spark, base_dir, store=("labelled",)).labelled)
     return answers.recent_summary(rows, read_teams(spark, base_dir))
 
 
@@ -53,6 +53,6 @@ def matchup_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def confidence_formatting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers formatted from a stand-in probability (success rate) per team-game row."""
-    lab = team_game_inputs(spark, base_dir).labelled
+    lab = team_game_inputs(spark, base_dir, store=()).labelled
     out = answers.format_answers(lab.select(*KEYS, "opponent", "success_rate"), F.col("success_rate"))
     return out.select(*KEYS, "opponent", "predicted_win", "win_probability", "confidence", "confidence_int")

@@ -60,7 +60,7 @@ def match_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of each stage of the team-game build, for auditing a run."""
-    i = team_game_inputs(spark, base_dir)
+    i = team_game_inputs(spark, base_dir, store=("pairs",))
     stages = {"offence_rows": i.offence, "defence_rows": i.defence, "schedule_games": i.schedule, "labelled_rows": i.labelled}
     return checks.stage_row_counts(i.plays, i.pairs, stages)
 

@@ -18,7 +18,7 @@ from huddle.plans.inputs import team_game_inputs
 
 
 def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team_game_inputs(spark, base_dir).labelled
+    return team_game_inputs(spark, base_dir, store=("labelled",)).labelled
 
 
 def lagged_expanding_mean(spark: SparkSession, base_dir: str, metric: str = "explosive_rate") -> DataFrame:

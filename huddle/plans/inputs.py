@@ -27,17 +27,22 @@ class TeamGameInputs:
 
     The per-game pre-aggregate and the labelled rows feed several branches
     (both rollups; joins, standings and windows). Both are small next to the
-    plays, and each is checkpointed when it is first asked for.
+    plays, and those named in ``store`` are checkpointed when first asked for.
+    A job that uses a stage once leaves it out, as writing it only costs time.
     """
 
     plays: DataFrame
     current: DataFrame
     prepared: DataFrame
     schedule: DataFrame
+    store: tuple[str, ...] = ("pairs", "labelled")
+
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        return checkpointed(rows) if name in self.store else rows
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return checkpointed(play_pairs(self.prepared))
+        return self._stage("pairs", play_pairs(self.prepared))
 
     @cached_property
     def offence(self) -> DataFrame:
@@ -49,7 +54,7 @@ class TeamGameInputs:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return checkpointed(labelled_team_games(self.offence, self.schedule))
+        return self._stage("labelled", labelled_team_games(self.offence, self.schedule))
 
 
 def team_game_inputs(
@@ -59,6 +64,7 @@ def team_game_inputs(
     seasons: list[int] | None = None,
     normalise_codes: bool = False,
     clean_plays: str | None = None,
+    store: tuple[str, ...] = TeamGameInputs.store,
 ) -> TeamGameInputs:
     """Build the stages from the plays and games tables in ``base_dir``.
 
@@ -72,6 +78,8 @@ def team_game_inputs(
     ingestion, one current row per play): the build then reads it instead of
     the raw messages and skips the deduplication shuffle, which is the
     largest cost of the build on a big feed.
+
+    ``store`` names the stages that the job uses more than once.
     """
     if clean_plays is not None:
         plays = spark.read.schema(PLAYS).parquet(clean_plays)
@@ -92,4 +100,4 @@ def team_game_inputs(
         schedule = current_schedule(games, SCHEDULE_COLUMNS)
     if normalise_codes:
         schedule = normalise_schedule(schedule, read_aliases(spark, base_dir), read_teams(spark, base_dir))
-    return TeamGameInputs(plays, current, prepared, schedule)
+    return TeamGameInputs(plays, current, prepared, schedule, store)
