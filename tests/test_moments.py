@@ -1,5 +1,7 @@
 """Mergeable moments and the components that follow from them."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -43,3 +45,13 @@ def test_moments_add_up_in_any_grouping():
     assert whole.count == parts.count and np.allclose(whole.mean, parts.mean, rtol=1e-12) and np.allclose(whole.cross, parts.cross, rtol=1e-9)
     with pytest.raises(ValueError):
         merged([])
+
+
+def test_scoring_is_compiled(spark, capsys):
+    """The JVM leaves methods of over 8000 bytes uncompiled, which makes them many times slower."""
+    features = [f"m{i}" for i in range(52)]
+    rows = spark.range(60).select(*[F.sin(F.col("id") * (i + 1)).alias(c) for i, c in enumerate(features)]).localCheckpoint()
+    scored = Pipeline(stages=M.feature_stages(features, 15)).fit(rows).transform(rows).select("components")
+    scored.explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
