@@ -55,3 +55,7 @@ def test_scoring_is_compiled(spark, capsys):
     scored.explain("codegen")
     sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_forests_keep_the_nodes_of_rows(spark):
+    assert M.learner("forest", "win", "components").getCacheNodeIds()
