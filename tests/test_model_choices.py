@@ -1,5 +1,7 @@
 """Learners, sweeps, searches and what is built on the classifier, on one shared model table of thirteen seasons."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,19 @@ def test_search_averages_the_folds(spark, large_dir, table, monkeypatch):
     assert all(len(r.fold_aucs) == 2 and r.mean_auc == pytest.approx(sum(r.fold_aucs) / 2) and r.mean_auc > 0.6 for r in found.itertuples())
 
 
+def test_search_fits_all_folds_side_by_side(spark, large_dir, table, monkeypatch):
+    small = {"forest": {"numTrees": 2, "maxDepth": 2}, "gbt": {"maxIter": 1}, "mlp": {"layers_hidden": (3,), "maxIter": 2}}
+    learner, all_there = modeling.M.learner, Barrier(6)
+
+    def waiting(*args, **params):
+        all_there.wait(60)
+        return learner(*args, **params)
+
+    monkeypatch.setattr(modeling, "_candidates", lambda family, n: [small[family]])
+    monkeypatch.setattr(modeling.M, "learner", waiting)
+    assert modeling.random_search_cv(spark, large_dir, 1, n_folds=2).count() == 3
+
+
 def test_folds_train_on_earlier_seasons(spark, large_dir, table):
     found = modeling.expanding_season_folds(spark, large_dir).toPandas()
     for _, fold in found.groupby("fold"):
