@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from huddle.ml import model as M
 from huddle.ml.moments import Moments, merged
+from huddle.session import checkpointed_evenly
 
 FEATURES = ["a", "b", "c", "constant", "d"]
 
@@ -59,3 +60,11 @@ def test_scoring_is_compiled(spark, capsys):
 
 def test_forests_keep_the_nodes_of_rows(spark):
     assert M.learner("forest", "win", "components").getCacheNodeIds()
+
+
+def test_large_tables_are_dealt_evenly(spark):
+    ids = spark.range(30_000)
+    uneven = ids.where("id < 29000").coalesce(1).union(ids.where("id >= 29000").coalesce(1))
+    sizes = [r["count"] for r in checkpointed_evenly(uneven).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and len(sizes) == 6 and max(sizes) < 6_000
+    assert checkpointed_evenly(ids.limit(4_000).coalesce(1)).rdd.getNumPartitions() == 1
