@@ -7,6 +7,7 @@ import random
 import pandas as pd
 import pytest
 
+from huddle.operators.checks import play_duplicates_report
 from huddle.operators.current import current_plays, latest_per_key
 from huddle.operators.prepare import prepare_plays
 from huddle.operators.rolling import ema, lagged_mean, momentum
@@ -112,6 +113,22 @@ def test_latest_per_key_ignores_row_order_and_repeats(spark):
     pd.testing.assert_frame_equal(a.sort_values("k").reset_index(drop=True), b.sort_values("k").reset_index(drop=True))
 
 
+def test_duplicates_report_counts_versions_and_plays_apart(spark):
+    rows = [
+        _play("G1", 1, T0, epa=0.5), _play("G1", 1, T0, epa=0.5), _play("G1", 1, T0 + dt.timedelta(hours=1), epa=float("nan")),
+        _play("G1", 2, T0, epa=None), _play("G1", 2, T0 + dt.timedelta(hours=1), epa=0.1), _play("G2", None, T0, epa=None),
+    ]
+    report = play_duplicates_report(spark.createDataFrame(rows, PLAYS))
+    assert sorted(report.collect()) == [("G1", 5, 2, 1, 2, 1), ("G2", 1, 0, 0, 1, 0)]
+
+    def aggregates(node) -> int:
+        children = node.children()
+        return node.nodeName().endswith("Aggregate") + max((aggregates(children.apply(i)) for i in range(children.size())), default=0)
+
+    # By version or play, then by game, each in two halves: a task never keys all versions and all plays.
+    assert aggregates(report._jdf.queryExecution().sparkPlan()) == 4
+
+
 def test_prepare_fallbacks_when_columns_are_absent(spark):
     rows = [
         _play("G1", 1, T0, epa=0.5, play_type="pass", posteam="A", defteam="B", yards_gained=25.0, **{"pass": 1}),
