@@ -45,6 +45,13 @@ def test_forecast_features_see_only_earlier_weeks(spark):
     assert (rows.loc["e", ["lead_" + m for m in MEASURES]] == 0).all().all()
 
 
+def test_history_is_summed_by_week_before_its_frame(spark):
+    """A frame over single games would grow with the square of a team's games."""
+    rows = forecast_rows(spark.createDataFrame([(2023, 1, "a", "A", "B", 1, 2)], GAME), _shown(spark, [(2023, 1, "a", "A", 1.0)]), _shown(spark, [(2023, 1, "a", "B", 1.0)], defence=True))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan[plan.index("Window ["):]
+
+
 def test_upcoming_games_get_opposed_forecasts(spark, mid_dir):
     found = forecasts.upcoming_matchups(spark, mid_dir).toPandas()
     assert len(found) and (found.groupby("game_id").size() == 2).all()

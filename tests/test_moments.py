@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from huddle.ml import model as M
 from huddle.ml.moments import Moments, merged
+from huddle import session
 from huddle.session import checkpointed_evenly
 
 FEATURES = ["a", "b", "c", "constant", "d"]
@@ -68,3 +69,12 @@ def test_large_tables_are_dealt_evenly(spark):
     sizes = [r["count"] for r in checkpointed_evenly(uneven).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000 and len(sizes) == 6 and max(sizes) < 6_000
     assert checkpointed_evenly(ids.limit(4_000).coalesce(1)).rdd.getNumPartitions() == 1
+
+
+def test_fits_side_by_side_share_the_cores(spark, monkeypatch):
+    """Each of two fits gets half of the four cores, and more tasks only where these would hold too many rows."""
+    ids = spark.range(30_000).repartition(8)
+    shared = session.shared_by_fits(ids, 2)
+    assert shared.rdd.getNumPartitions() == 2 and shared.distinct().count() == 30_000
+    monkeypatch.setattr(session, "ROWS_OF_A_TASK", 5_000)
+    assert session.shared_by_fits(ids, 2).rdd.getNumPartitions() == 6
