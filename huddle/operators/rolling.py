@@ -51,7 +51,7 @@ def lagged_means(df: DataFrame, metrics: list[str], prefix: str, partition=("tea
     return df.select("*", *[F.avg(F.col(m)).over(w).alias(prefix + m) for m in metrics])
 
 
-def _steps(df: DataFrame, partition: list[str]) -> int:
+def doubling_steps(df: DataFrame, partition: list[str]) -> int:
     """Doubling steps that cover the entity with the most rows."""
     longest = df.groupBy(*partition).count().agg(F.max("count")).first()[0] or 1
     return (longest - 1).bit_length()
@@ -65,12 +65,14 @@ def ema(
     partition=("team",),
     order=ORDER,
     lagged: bool = True,
+    steps: int | None = None,
 ) -> DataFrame:
     """Exponential average of ``metric`` per entity (alpha = 2 / (span + 1)).
 
     With ``lagged`` the value at a row averages the entity's earlier rows only
     (null until the first earlier non-null value). The longest history is
-    counted first, so ``df`` should be cheap to read again.
+    counted first, so ``df`` should be cheap to read again; ``steps``, from
+    ``doubling_steps``, saves that count.
     """
     partition, order = list(partition), list(order)
     alpha = 2.0 / (float(span) + 1.0)
@@ -96,7 +98,7 @@ def ema(
             .otherwise(F.lit(alpha) * s / (d + F.lit(alpha)))
         )
     cur = base.withColumns({"_a": a, "_b": b})
-    for k in range(_steps(df, partition)):
+    for k in range(doubling_steps(df, partition) if steps is None else steps):
         shift = 1 << k
         pa, pb = F.lag("_a", shift).over(w), F.lag("_b", shift).over(w)
         cur = cur.withColumns(
@@ -120,6 +122,7 @@ def momentum(
     order=ORDER,
     sd_floor: float = 1e-12,
     digits: int = 4,
+    steps: int | None = None,
 ) -> DataFrame:
     """Momentum: z-score of (lagged EMA - lagged mean) against earlier deltas.
 
@@ -129,7 +132,7 @@ def momentum(
     """
     partition, order = list(partition), list(order)
     x = lagged_mean(df, metric, "_mean", partition, order)
-    x = ema(x, metric, "_ema", span, partition, order)
+    x = ema(x, metric, "_ema", span, partition, order, steps=steps)
     x = x.withColumn("_delta", F.col("_ema") - F.col("_mean"))
     prior = _before(partition, order)
     x = x.withColumns(

@@ -6,8 +6,9 @@ from pyspark.ml import Pipeline
 
 from huddle.ml import model as M
 from huddle.operators.dataset import FEATURE_COLUMNS
+from huddle.operators.rolling import momentum
 from huddle.plans.features import build_team_game_dataset
-from huddle.plans.modeling import feature_long_rows, standardise_long
+from huddle.plans.modeling import feature_long_rows, standardise_long, with_momenta
 
 KEYS = ["season", "week", "game_id", "team"]
 
@@ -93,3 +94,15 @@ def test_build_from_stored_clean_plays_equals_build_from_raw(spark, mid_dir, tmp
     assert raw.shape == clean.shape
     num = [c for c in raw.columns if c not in KEYS and raw[c].dtype.kind in "fi"]
     assert np.allclose(raw[num].to_numpy(dtype=float), clean[num].to_numpy(dtype=float), equal_nan=True)
+
+
+def test_momenta_of_all_settings_equal_those_of_each(spark):
+    rows = spark.createDataFrame(
+        [(2020 + i // 20, i % 20, f"g{i}", team, (i * 7 % 11) / 10, None if i % 6 == 0 else (i * 5 % 13) / 10, f"note {i}") for i in range(50) for team in ("A", "B")],
+        "season int, week int, game_id string, team string, epa_per_play double, success_rate double, note string")
+    settings = [("epa_per_play", 1), ("success_rate", 3), ("epa_per_play", 5)]
+    found = with_momenta(rows, settings, ["a", "b", "c"])
+    assert found.columns == [*rows.columns, "a", "b", "c"]
+    for (metric, span), column in zip(settings, "abc"):
+        alone = momentum(rows, metric, span)
+        assert sorted(found.select(*rows.columns, column).collect(), key=str) == sorted(alone.collect(), key=str)
