@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators.current import current_plays, current_schedule, plays_without_keys
+from huddle.operators.current import current_plays_by_game, current_schedule, plays_without_keys
 from huddle.operators.rollup import KEYS
 from huddle.plans.inputs import team_game_inputs
 from huddle.sources import store
@@ -28,7 +28,7 @@ def ingest_play_table(spark: SparkSession, plays: DataFrame, table: str, rejecte
     NaN epa as null; its seasons are replaced, others kept. Returns the counts
     of rows read, exact repeats, superseded versions, set aside and written.
     """
-    store.write_seasons(current_plays(plays), table)
+    store.write_seasons(current_plays_by_game(plays, in_order=True), table, gathered=True)
     plays_without_keys(plays).write.mode("overwrite").parquet(rejected)
     # The counts need the key columns only.
     versions = plays.groupBy("game_id", "play_id", "received_at").count()

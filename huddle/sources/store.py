@@ -37,14 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_seasons(df: DataFrame, path: str, partition: str = "season") -> None:
+def write_seasons(df: DataFrame, path: str, partition: str = "season", gathered: bool = False) -> None:
     """Write ``df`` partitioned by season, replacing only the seasons it contains.
 
     Rows are gathered by season first, large seasons in several tasks, so that
-    a table gets few files and not one per task and season.
+    a table gets few files and not one per task and season. Rows that come
+    ``gathered`` are written as they are.
     """
     (
-        df.hint("rebalance", partition)
+        (df if gathered else df.hint("rebalance", partition))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
